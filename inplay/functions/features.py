@@ -82,8 +82,13 @@ def rule_probabilities(chosen: Column, labels=presets.CLASS_LABELS) -> Column:
 
 
 def percent_text(probability: Column) -> Column:
-    """Probability as a percentage with two decimals, e.g. 41.52%."""
-    return F.format_string("%.2f%%", probability * F.lit(100.0))
+    """Probability as a percentage with two decimals, e.g. 41.52%.
+
+    ``format_number`` rounds the exact binary value half-to-even, as printf-style formatting does;
+    its thousands separators are removed.
+    """
+    digits = F.regexp_replace(F.format_number(probability * F.lit(100.0), 2), ",", "")
+    return F.concat(digits, F.lit("%"))
 
 
 def unknown_class_label(index: Column) -> Column:
