@@ -61,6 +61,8 @@ def fit_scaling(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[flo
 
 def fit_vocabulary(df: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
     """Distinct category text per feature, sorted by code point."""
+    if not features:
+        return {}
     pairs = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), category_text(df, f).alias("category")) for f in features]))
     rows = df.select(pairs.alias("p")).select("p.feature", "p.category").distinct().collect()
