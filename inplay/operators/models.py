@@ -194,7 +194,8 @@ class ModelBundle:
         return self.classifier.feature_importances()
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        # The active session is per thread; fall back to the application's session.
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.encoder.write().overwrite().save(f"{path}/encoder")
         if isinstance(self.classifier, ForestModel):
             self.classifier.model.write().overwrite().save(f"{path}/forest")

@@ -241,8 +241,9 @@ def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
                                      labels=split.labels, **{"accuracy": m["accuracy"], "precision": m["precision"],
                                                               "recall": m["recall"], "f1": m["f1"]})
             return (family, m, rec)
-        except Exception:
-            rec = run_log.run_record("baseline", family, "failed", presets.BASELINE_PARAMS[family],
+        except Exception as err:
+            params = dict(presets.BASELINE_PARAMS[family], error=str(err)[:500])
+            rec = run_log.run_record("baseline", family, "failed", params,
                                      n_train=split.n_train, n_test=split.n_test, labels=split.labels)
             return (family, None, rec)
 

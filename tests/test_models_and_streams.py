@@ -85,3 +85,11 @@ def test_stream_pages_keep_latest_fetch_rows(spark, sf001):
     assert keys.count() == keys.distinct().count()
     again = streams.stream_prepare_pages(spark, sf001)
     assert rows_of(out.collect()) == rows_of(again.collect())
+
+
+def test_bundle_saves_from_a_worker_thread(spark, fitted, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+    bundle, _ = fitted
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pool.submit(bundle.save, str(tmp_path / "threaded")).result()
+    assert models.ModelBundle.load(spark, str(tmp_path / "threaded")).labels == bundle.labels
