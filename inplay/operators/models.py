@@ -31,6 +31,10 @@ from inplay.session import cut_lineage
 BOOSTED = ("xgboost", "lightgbm", "catboost")
 # Memory for node statistics per training pass: more nodes per pass means fewer passes.
 TREE_MEMORY_MB = 1024
+# Rows per partition of a boosted fit's training frame. Boosting runs a few jobs per tree level
+# and iteration, so on small frames task overhead dominates; larger frames keep one task per
+# this many rows.
+BOOSTED_ROWS_PER_PARTITION = 200_000
 IGNORED_PARAMS = ("min_samples_split", "reg_alpha", "reg_lambda", "l2_leaf_reg", "bootstrap_type",
                   "grow_policy", "random_state", "verbose", "n_jobs", "objective", "eval_metric")
 
@@ -143,7 +147,11 @@ class ForestModel:
         return self.model.getNumTrees
 
 
-def _fit_boosted(train: DataFrame, num_classes: int, params: dict, seed: int) -> BoostedModel:
+def _fit_boosted(train: DataFrame, num_classes: int, params: dict, seed: int,
+                 n_train: int) -> BoostedModel:
+    parts = max(1, min(train.rdd.getNumPartitions(), math.ceil(n_train / BOOSTED_ROWS_PER_PARTITION)))
+    train = train.coalesce(parts)
+
     def fit_one(k: int) -> GBTClassificationModel:
         data = train.select("features", (F.col("label") == F.lit(float(k))).cast("double").alias("label"))
         est = GBTClassifier(featuresCol="features", labelCol="label", seed=seed, lossType="logistic",
@@ -257,7 +265,7 @@ def fit_bundle(train: DataFrame, family: str, params: dict | None, labels: list[
     if family == "random_forest":
         clf = _fit_forest(data, mllib, seed, weighted)
     else:
-        clf = _fit_boosted(data, len(labels), mllib, seed)
+        clf = _fit_boosted(data, len(labels), mllib, seed, n_train)
     return ModelBundle(encoder, clf, family, list(labels), {k: str(v) for k, v in merged.items()}, ignored)
 
 
