@@ -16,7 +16,7 @@ from inplay.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 PIECE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
-CELLS = 4096
+CELLS = 1024
 RUN = 4096
 # Primes beyond the usual number of blocks; one that doesn't divide it permutes the block numbers.
 STRIDES = (1_000_003, 1_000_033, 1_000_037)
