@@ -45,17 +45,26 @@ def small_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[i
         at = to
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words between white space, and where each text's words begin.
+def lowered(raw: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z lowered."""
+    return np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
+
+
+def word_hashes(texts: pa.Array, only_ascii: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words between white space, and where each text's words begin;
+    ``only_ascii`` lowers no letters but A-Z.
 
     Text i has the words ``first[i]:first[i + 1]``; null and blank texts have none."""
-    plain = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+    plain = pc.fill_null(texts, "").cast(pa.large_string())
+    plain = plain if only_ascii else pc.utf8_lower(plain)
     plain = pc.utf8_trim(pc.replace_substring_regex(plain, SPACES, " "), " ")
     _, offsets, data = plain.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[plain.offset : plain.offset + len(plain) + 1]
     raw = np.frombuffer(data, dtype=np.uint8)[: bounds[-1]] if data else np.zeros(0, np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    if only_ascii:
+        raw = lowered(raw)
     letter = raw != 32
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
