@@ -14,7 +14,9 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 BLANK_PATTERN = "^" + WHITESPACE_CLASS + "*$"
-EDGE_WHITESPACE_PATTERN = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
+# The same characters as text.
+WHITESPACE = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+              + "\u2028\u2029\u202f\u205f\u3000")
 # An optional sign, digits with an optional fraction (or a fraction alone), an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLACEHOLDER = "--"
@@ -37,19 +39,14 @@ def blank_to_null(c: Column) -> Column:
 
 def strip_whitespace(c: Column) -> Column:
     """Remove surrounding Unicode white space."""
-    return F.regexp_replace(c, EDGE_WHITESPACE_PATTERN, "")
-
-
-def finite_or_null(c: Column) -> Column:
-    """The value when it is a finite number, else null (NaN and infinities included)."""
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def parse_decimal(c: Column) -> Column:
     """Parse text as a plain decimal number; anything else, and non-finite results, give null."""
     trimmed = strip_whitespace(c)
     parsed = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return finite_or_null(parsed)
+    return F.nullif(F.nullif(parsed, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def nan_to_null(c: Column) -> Column:

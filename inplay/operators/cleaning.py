@@ -244,12 +244,12 @@ def clean_table(df: DataFrame, season: str = "season",
                 drop: Sequence[str] = presets.MOVEMENT_COLUMNS) -> DataFrame:
     """Clean season by season, then union by name.
 
-    Per season: blanks to null, empty rows out, listed columns out, and a column with no value or a
+    Per season: blanks to null, rows empty in all columns out, listed columns out, and a column with no value or a
     missing share strictly above ``threshold`` is nulled for that season. A column dropped in every
     season disappears. One profile aggregate decides the columns; the masking is one projection.
     """
     base = drop_columns(df, drop)
-    profile = season_profile(base, season).select(season, "column_name", "dropped").collect()
+    profile = season_profile(df, season).select(season, "column_name", "dropped").collect()
     dropped_by_season: dict = {}
     seasons = sorted({r[season] for r in profile if r[season] is not None})
     for r in profile:
@@ -257,7 +257,7 @@ def clean_table(df: DataFrame, season: str = "season",
             dropped_by_season.setdefault(r[season], set()).add(r["column_name"])
     cols = [c for c in base.columns if c != season]
     everywhere = {c for c in cols if seasons and all(c in dropped_by_season.get(s, set()) for s in seasons)}
-    kept_rows = drop_empty_rows(base, ignore=(season,))
+    kept_rows = drop_empty_rows(df, ignore=(season,))
     exprs = []
     for c in base.columns:
         if c == season:

@@ -13,8 +13,9 @@ import json
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, MapType, StringType,
@@ -171,21 +172,10 @@ def fixed_size_sample(spark: SparkSession, folder: str) -> DataFrame:
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the processed rows as CSV (replacing the target) and read them back typed."""
     target = f"{job_dir(spark, 'csv_sink')}/processed_csv"
-    write_csv(raw.processed_rows(spark, folder), target)
-    return _typed_back(spark, target)
-
-
-def _typed_back(spark: SparkSession, path: str) -> DataFrame:
-    back = read_csv(spark, path)
-    cols = []
-    for c in presets.PROCESSED_COLUMNS:
-        if c in presets.BOOLEAN_FEATURES:
-            cols.append(F.col(c).cast("boolean").alias(c))
-        elif c in presets.NUMERIC_FEATURES:
-            cols.append(F.col(c).cast("double").alias(c))
-        else:
-            cols.append(F.col(c).cast("string").alias(c))
-    return back.select(*cols)
+    rows = raw.processed_rows(spark, folder)
+    write_csv(rows, target)
+    return (spark.read.schema(rows.schema).option("header", True).option("escape", "\"")
+            .option("multiLine", True).csv(target))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +324,9 @@ def _explained_model(spark: SparkSession, folder: str) -> tuple[ModelBundle, Spl
     path = f"{work_dir(spark)}/models/best/latest"
     try:
         return ModelBundle.load(spark, path), split
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return fitted_family(spark, folder, "catboost")
 
 
@@ -410,9 +402,9 @@ def _final_fit(spark: SparkSession, folder: str) -> tuple[ModelBundle, Split, li
     key = _cache_key(spark, "final", folder)
     if key not in _FITTED:
         family, params, selected = final_settings(spark, folder)
-        rows = raw.processed_rows(spark, folder)
-        rows = cleaning.filter_rare_classes(cleaning.select_features(rows, selected))
-        split = split_rows(rows)
+        whole = training_split(spark, folder)  # rows that tuning has seen stay out of the test
+        split = replace(whole, train=cleaning.select_features(whole.train, selected),
+                        test=cleaning.select_features(whole.test, selected))
         bundle = models.fit_bundle(split.train, family, params, split.labels, n_train=split.n_train)
         _FITTED[key] = (bundle, split, selected)
     return _FITTED[key]
@@ -449,7 +441,9 @@ def load_final_model(spark: SparkSession, folder: str) -> ModelBundle:
     """The saved final model, training and saving it first when the store has none."""
     try:
         return ModelBundle.load(spark, f"{final_model_dir(spark)}/latest")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_final_model(spark, folder)
         return ModelBundle.load(spark, f"{final_model_dir(spark)}/latest")
 

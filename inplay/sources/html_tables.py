@@ -104,7 +104,7 @@ class _ResultsTableParser(HTMLParser):
             self._cell, self._cell_tag = [], "td"
 
     def handle_startendtag(self, tag, attrs):
-        self._flush()
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag):
         self._flush()
@@ -150,8 +150,8 @@ def parse_results_table(html: str | None, table_id: str = TABLE_ID):
     try:
         parser.feed(html)
         parser.close()
-    except Exception:
-        pass
+    except AssertionError:  # a malformed declaration; what follows it is unknown
+        return None, None, "no_table"
     if not parser.found:
         return None, None, "no_table"
     parser._end_section()

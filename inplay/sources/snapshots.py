@@ -33,6 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", "\"\"")
      .option("quoteAll", False).option("escape", "\"")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

@@ -23,12 +23,13 @@ from inplay.sources import html_tables as ht
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``<folder>/<name>.parquet`` (and later files of that name)."""
+    """A stream over ``<folder>/<name>.parquet``, one file or a folder of part files, and over later
+    ones whose names begin alike."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -38,9 +39,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def score_requests_stream(spark: SparkSession, folder: str, scorer, out: str, checkpoint: str) -> DataFrame:
-    """Score requests as they arrive (in arrival order within a batch); returns the scored table."""
+    """Score requests as they arrive; returns the scored table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer(batch.orderBy("received_at", "request_id"))
+        scored = scorer(batch)
         scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     _run(table_stream(spark, folder, "scoring_requests"), handle, checkpoint)
