@@ -45,6 +45,14 @@ def _pattern(spec: dict) -> str:
     return next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s["invert"])
 
 
+def _only_lowers(spec: dict) -> bool:
+    """Whether normalising changes nothing in Latin text but capitals and white space."""
+    normalizer = spec["normalizer"]
+    steps = normalizer.get("normalizers", [normalizer])
+    return "Lowercase" in {s["type"] for s in steps} and all(
+        s["type"] in ("NFC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} and s["content"] == " " for s in steps)
+
+
 def token_counter(vocabulary: str):
     """A column function that counts the tokens of a text, without added ones; null is empty.
 
@@ -56,13 +64,14 @@ def token_counter(vocabulary: str):
     spec = json.loads(content)
     known = whole_tokens(Tokenizer.from_str(content))
     special = [t["content"] for t in spec["added_tokens"]]
-    pattern = _pattern(spec)
+    pattern, only_lowers = _pattern(spec), _only_lowers(spec)
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(content)
-        normal, pieces_of = tokenizer.normalizer.normalize_str, regex.compile(pattern).findall
+        normal = str.lower if only_lowers else tokenizer.normalizer.normalize_str
+        pieces_of = regex.compile(pattern).findall
         cost = dict.fromkeys(known, 1)
 
         def tokens(text: str | None) -> int:
@@ -72,11 +81,11 @@ def token_counter(vocabulary: str):
             if BEYOND.search(text) or any(s in text for s in special):
                 return len(tokenizer.encode(text, add_special_tokens=False).ids)
             pieces = pieces_of(normal(text))
-            rest = list(set(pieces) - cost.keys())
+            rest = [p for p in set(pieces) if p not in cost]
             if rest:
                 if len(cost) > MOST_KNOWN:
                     cost = dict.fromkeys(known, 1)
-                    rest = list(set(pieces) - cost.keys())
+                    rest = [p for p in set(pieces) if p not in cost]
                 merged = tokenizer.encode_batch(rest, add_special_tokens=False)
                 cost.update((p, len(e.ids)) for p, e in zip(rest, merged))
             return sum(map(cost.__getitem__, pieces))
