@@ -23,8 +23,11 @@ def line_windows(docs: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("place"), F.when(
             F.exists(F.slice(held, i + 1, WINDOW), lambda line: line != ""),
             F.xxhash64(F.slice(held, i + 1, WINDOW))).alias("window"))))[0]
+    # The key is taken before the windows part ways; else each of them would hash the whole text. An
+    # outer explode, as the planner tests the input of an inner one by computing it again.
     return (docs.where("text is not null")
-            .select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(windows).alias("w"))
+            .select("doc_id", F.xxhash64("text").alias("text_key"), windows.alias("all"))
+            .select("doc_id", "text_key", F.explode_outer("all").alias("w"))
             .select("doc_id", "text_key", "w.place", "w.window").where("window is not null"))
 
 
