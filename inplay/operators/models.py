@@ -35,6 +35,8 @@ TREE_MEMORY_MB = 1024
 # and iteration, so on small frames task overhead dominates; larger frames keep one task per
 # this many rows.
 BOOSTED_ROWS_PER_PARTITION = 200_000
+# The deepest tree that MLlib grows.
+MOST_DEPTH = 30
 IGNORED_PARAMS = ("min_samples_split", "reg_alpha", "reg_lambda", "l2_leaf_reg", "bootstrap_type",
                   "grow_policy", "random_state", "verbose", "n_jobs", "objective", "eval_metric")
 
@@ -67,7 +69,10 @@ def spark_params(family: str, params: dict, n_train: int) -> tuple[dict, list[st
     p.update({k: v for k, v in (params or {}).items()})
     ignored = sorted(k for k in p if k in IGNORED_PARAMS)
     trees = int(_num(p.get("n_estimators"), float))
-    depth = min(30, int(_num(p.get("max_depth"), float)))
+    wanted_depth = int(_num(p.get("max_depth"), float))
+    depth = min(MOST_DEPTH, wanted_depth)
+    if depth < wanted_depth:
+        ignored.append(f"max_depth above {MOST_DEPTH}")
     if family == "random_forest":
         strategy = str(p.get("max_features", "sqrt"))
         strategy = {"none": "all", "auto": "sqrt", "1.0": "all"}.get(strategy.lower(), strategy)

@@ -232,7 +232,7 @@ def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
                                                               "recall": m["recall"], "f1": m["f1"]})
             return (family, m, rec)
         except Exception as err:
-            params = dict(presets.BASELINE_PARAMS[family], error=str(err)[:500])
+            params = dict(presets.BASELINE_PARAMS[family], error=str(err))
             rec = run_log.run_record("baseline", family, "failed", params,
                                      n_train=split.n_train, n_test=split.n_test, labels=split.labels)
             return (family, None, rec)
@@ -289,8 +289,8 @@ def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 10,
                 b = models.fit_bundle(inner.train, family, params, inner.labels, n_train=inner.n_train,
                                       prepared=prepared if family != "random_forest" else None)
                 return i, params, float(models.test_accuracy(b, inner.test))
-            except Exception:
-                return i, params, None
+            except Exception as err:
+                return i, dict(params, error=str(err)), None
 
         with ThreadPoolExecutor(max_workers=parallel_trials) as pool:
             outcomes = list(pool.map(run, list(enumerate(drawn, start=1))))
