@@ -19,6 +19,10 @@ def test_token_counts_equal_the_library(make_docs):
     special = [t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()]
     texts = [None, "", " \n", "Hello, World!  don't re-enter 12345", "café naïve é", "日本語 и ελληνικά \U0001f600",
              "x" * 5000, "the players " * 3000, "\xa0\t\r\n x\x00y", *[f"a {s} b{s}" for s in special[:3]]]
+    pick = random.Random(5)
+    # Made-up strings of Latin letters, signs and control characters.
+    latin = [chr(c) for c in [*range(0x250), *range(0x2010, 0x2028), 0x20AC]]
+    texts += ["".join(pick.choices(latin, k=40)) for _ in range(2000)]
     got = {r.doc_id: r for r in tokens.count_tokens(make_docs(texts), path).collect()}
     library = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
