@@ -2,9 +2,9 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers written in full. The field
 labels them together with the other number-like mentions of a document: neighbours in reading order
-share a potential, and so do distant mentions that end in the same digits or read alike. Loopy
-message passing spreads a label to the mentions that a pattern misses, such as a phone number
-repeated without its country code."""
+share a potential, and so do distant mentions that end in the same digits. Loopy message passing
+spreads a label to the mentions that a pattern misses, such as a phone number repeated without its
+country code."""
 
 from __future__ import annotations
 
@@ -34,6 +34,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MENTION = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9])+")
 LEAST_DIGITS = 7
 ROUNDS = 12
+# Labels of a mention written as nowhere else: none, or one of the kinds.
+UNSEEN = np.array([0.96, 0.01, 0.01, 0.01, 0.01])
+# Two unrelated mentions end in the same digits once in 10^7 times.
+AGREE = LEAST_DIGITS * float(np.log(10))
+# Against any label but the one that a pattern gave; no number of links outweighs it.
+CERTAIN = -1e6
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -118,14 +124,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.schema([("what", pa.string()), ("given", pa.string()), ("kind", pa.int32()), ("n", pa.int64())]))
 
 
-def fit_potentials(docs: DataFrame, most_tuning: int = 20_000, most_shapes: int = 10_000):
+def fit_potentials(docs: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Log potentials of labels given a mention's shape, and of neighbouring labels, piece by piece,
-    from the pattern labels of at most ``most_tuning`` documents chosen by a hash of their id."""
-    some = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_tuning)
-    rows = (docs.join(F.broadcast(some), "doc_id").select("text")
-            .mapInArrow(_count, "what string, given string, kind int, n long")
-            .groupBy("what", "given", "kind").agg(F.sum("n").alias("n"))
-            .orderBy("what", F.desc("n"), "given", "kind").limit(most_shapes).collect())
+    from the pattern labels of all documents.
+
+    A tenth of each shape's potential is that of an unseen one: a form that patterns never match can
+    be common, and still a repeated number written so keeps its label."""
+    rows = (docs.select("text").mapInArrow(_count, "what string, given string, kind int, n long")
+            .groupBy("what", "given", "kind").agg(F.sum("n").alias("n")).collect())
     shapes: dict[str, np.ndarray] = {}
     following = np.ones((5, 5))
     for what, given, kind, n in rows:
@@ -134,7 +140,7 @@ def fit_potentials(docs: DataFrame, most_tuning: int = 20_000, most_shapes: int
         else:
             following[int(given) + 1, kind + 1] += n
     chain = np.log(following * following.sum() / np.outer(following.sum(1), following.sum(0)))
-    return {s: np.log(n / n.sum()) for s, n in shapes.items()}, 0.25 * chain
+    return {s: np.log(0.9 * n / n.sum() + 0.1 * UNSEEN) for s, n in shapes.items()}, 0.25 * chain
 
 
 def pass_messages(unary: np.ndarray, edges: np.ndarray, pair: np.ndarray) -> np.ndarray:
@@ -154,29 +160,33 @@ def pass_messages(unary: np.ndarray, edges: np.ndarray, pair: np.ndarray) -> np.
 
 
 def label_texts(texts: list[str | None], shapes: dict[str, np.ndarray], chain: np.ndarray,
-                agree: float = 3.0) -> list[list[Span]]:
-    """All spans of each text, by kind and start. Mentions that a pattern found keep their label."""
+                agree: float = AGREE) -> list[list[Span]]:
+    """All spans of each text, by kind and start. Mentions that a pattern found keep their label.
+
+    Mentions with the same last digits are all linked to one of them, a labelled one if there is any,
+    so that a label reaches each repeat directly, however many there are."""
     spans, unary, edges, kinds = [], [], [], []
-    unknown = np.log([0.96, 0.01, 0.01, 0.01, 0.01])
     for owner, text in enumerate(texts):
-        last_by_key: dict[str, int] = {}
         found = _mentions(text or "")
         if all(kind >= 0 for (kind, _, _), _, _ in found):  # nothing is left to label
             spans += [(owner, span) for span, _, _ in found]
-            unary += [np.where(np.arange(5) == span[0] + 1, 0, -30.0) for span, _, _ in found]
+            unary += [np.where(np.arange(5) == span[0] + 1, 0, CERTAIN) for span, _, _ in found]
             continue
+        hubs: dict[str, int] = {}
+        for i, ((kind, _, _), _, key) in enumerate(found):
+            if key not in hubs or kind >= 0 > found[hubs[key]][0][0]:
+                hubs[key] = i
+        first = len(spans)
         for i, (span, shape, key) in enumerate(found):
-            at = len(spans)
             spans.append((owner, span))
-            unary.append(np.where(np.arange(5) == span[0] + 1, 0, -30.0) if span[0] >= 0
-                         else shapes.get(shape, unknown))
+            unary.append(np.where(np.arange(5) == span[0] + 1, 0, CERTAIN) if span[0] >= 0
+                         else shapes.get(shape, np.log(UNSEEN)))
             if i:
-                edges.append((at - 1, at))
+                edges.append((first + i - 1, first + i))
                 kinds.append(0)
-            if key in last_by_key:
-                edges.append((last_by_key[key], at))
+            if hubs[key] != i:
+                edges.append((first + hubs[key], first + i))
                 kinds.append(1)
-            last_by_key[key] = at
     out: list[list[Span]] = [[] for _ in texts]
     if spans:
         belief = np.array(unary)
@@ -194,7 +204,7 @@ def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans)
 
 
-def find_personal_data(docs: DataFrame, most_tuning: int = 20_000) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text.
 
     Returns ``doc_id``, the pattern matches by kind (``n_email``, ``n_ip``, ``n_card``, ``n_phone``)
@@ -202,7 +212,7 @@ def find_personal_data(docs: DataFrame, most_tuning: int = 20_000) -> DataFrame:
     kind:start:end in code points, end exclusive, by kind and start. A null text is an empty one;
     repeated rows are read alike."""
     docs = docs.select("doc_id", "text")
-    shapes, chain = fit_potentials(docs, most_tuning)
+    shapes, chain = fit_potentials(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -70,6 +70,20 @@ def test_field_labels_a_repeated_number_and_keeps_pattern_spans(make_docs):
     assert personal_data.find_personal_data(make_docs([])).count() == 0
 
 
+def test_field_labels_repeats_written_as_nowhere_else(make_docs):
+    # The numbers are made up for the test.
+    known = "Call +1 (743) 555-3824 now"
+    repeats = ["743-555-3824", "555-3824", "743.555 3824"]
+    texts = [f"{known}, or {r} later" for r in repeats] + [f"Dial {repeats[0]} or {known}" + " or 555.3824" * 30]
+    texts += ["part 212-555-0199 is sold out"] * 300  # a form that is common and never labelled
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(make_docs(texts)).collect()}
+    for i, repeat in enumerate(repeats):
+        at = texts[i].index(repeat, len(known))
+        assert found[i] == f"phone:5:22,phone:{at}:{at + len(repeat)}"
+    assert found[3].count("phone") == 32
+    assert {found[i] for i in range(4, len(texts))} == {""}
+
+
 def test_scores_equal_the_word_model_and_beat_it_on_held_out_texts(make_docs):
     pick = random.Random(5)
     words = ["".join(pick.choices("etaoinshr", k=pick.randint(2, 8))) for _ in range(3000)]
