@@ -141,6 +141,22 @@ def test_later_line_windows_go(make_docs):
     assert lines.drop_repeated_lines(make_docs([])).count() == 0
 
 
+def test_long_passages_within_one_line_go(make_docs):
+    sentences = ("The gates open at nine.  Bags are searched at the door! No glass is let in, as every year. "
+                 "Children under six years of age pay nothing at all, but they need a ticket. ")
+    endless = " ".join(f"word{i}" for i in range(40))
+    texts = [f"first\n{sentences}\nend", f"other\n  {sentences}But dogs are.\nlast", f"a\n{endless}\nb",
+             f"c\n{endless}\nd", f"{endless} more\n\n {endless[::-1]} \t\n",
+             "Then Mr. J. R. Hill spoke to all of the guests who had come to the old town hall",
+             "Later Mr. J. R. Hill left with some of the people that he knew from his school in the north"]
+    got = {r.row.doc_id: r for r in lines.drop_repeated_lines(make_docs(texts)).collect()}
+    assert [got[i].kept_text for i in (0, 2)] == [texts[0], texts[2]]
+    assert (got[1].kept_text, got[1].n_lines, got[1].n_removed) == ("other\nBut dogs are.\nlast", 3, 0)
+    assert (got[3].kept_text, got[3].n_lines, got[3].n_removed) == ("c\nd", 3, 1)
+    # The last part of the fifth text's first line differs, so only the two parts before it could repeat.
+    assert [got[i].kept_text for i in (4, 5, 6)] == texts[4:]
+
+
 def test_best_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     held = rng.normal(size=(700, 16))
