@@ -50,17 +50,17 @@ def score_and_rank_requests(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rank_chosen_first(scoring.rule_scores(requests(spark, folder)))
 
 
-def quarantine_requests(checked: DataFrame, raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write invalid requests with their reasons to ``quarantine_path`` (replacing it) and return
-    the valid requests unchanged."""
-    bad = raw.join(checked.filter(~F.col("valid")).select("request_id", "reasons"), "request_id")
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return raw.join(checked.filter(F.col("valid")).select("request_id"), "request_id", "left_semi")
+def publish_checked_requests(raw: DataFrame, folder: str) -> None:
+    """Write the requests that pass to ``valid`` in ``folder``, unchanged, and the others with their
+    reasons to ``quarantine``, replacing both tables. Each row is judged by itself, so requests that
+    share an id or have none are kept too."""
+    checked = raw.withColumn("reasons", scoring.validation_reasons(raw))
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{folder}/valid")
 
 
 def validate_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation verdict per request; invalid requests are also written to a quarantine table."""
+    """Validation verdict per request; valid and invalid requests are also written to a table each."""
     raw = requests(spark, folder)
-    checked = scoring.validate_requests(raw)
-    quarantine_requests(checked, raw, f"{job_dir(spark, 'validate_scoring_requests')}/quarantine")
-    return checked
+    publish_checked_requests(raw, job_dir(spark, "validate_scoring_requests"))
+    return scoring.validate_requests(raw)

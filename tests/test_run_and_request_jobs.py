@@ -2,6 +2,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from inplay.plans import requests, requests_sql, runs, runs_sql
+from inplay.session import job_dir
 
 ORACLED = [
     ("decode_labels", runs.decode_labels, runs_sql.DECODE_LABELS_SQL),
@@ -31,3 +32,16 @@ ORACLED = [
 def test_job_matches_sql(spark, data_root, name, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_valid_requests_are_passed_on_unchanged(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    verdicts = requests.validate_scoring_requests(spark, folder)
+    out = job_dir(spark, "validate_scoring_requests")
+    valid, quarantine = spark.read.parquet(f"{out}/valid"), spark.read.parquet(f"{out}/quarantine")
+    raw = requests.requests(spark, folder)
+    assert valid.columns == raw.columns
+    assert valid.count() == verdicts.where("valid").count()
+    both = valid.unionByName(quarantine.drop("reasons"))
+    assert both.exceptAll(raw).count() == raw.exceptAll(both).count() == 0
