@@ -104,6 +104,20 @@ def test_scores_equal_the_word_model_and_beat_it_on_held_out_texts(make_docs):
     assert language_model.score_texts(make_docs([]), F.lit(False)).count() == 0
 
 
+def test_pairs_of_long_words_are_learned_from_all_training_texts(make_docs):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("etaoinshr", k=4)) + "ing" for _ in range(2000)]
+    texts = []
+    for _ in range(600):  # each word is always followed by the same one, which its last letters don't tell
+        at = pick.randrange(1900)
+        texts.append(" ".join(words[at : at + 60]))
+    bits = {}
+    for most in (60, 600):
+        rows = language_model.score_texts(make_docs(texts[:most]), F.col("doc_id") < 40).where("held_out").collect()
+        bits[most] = np.mean([r.bits_per_byte for r in rows])
+    assert bits[600] < 0.5 < bits[60]
+
+
 def test_mixer_gives_probabilities_that_add_up():
     """The chances of all symbols after one context sum to one."""
     table = np.random.default_rng(1).normal(size=sum(language_model.TABLE)).astype(np.float32)
