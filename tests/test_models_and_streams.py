@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of
+from comparing import duck, rows_of
 from inplay.operators import explain, models, sampling
 from inplay.plans import models as model_jobs
 from inplay.plans import raw_sql, streams
