@@ -1,44 +1,34 @@
-"""Tree classifiers on Spark MLlib, with the model families as parameter presets.
+"""Tree classifiers, with the model families as parameter presets.
 
-``random_forest`` is MLlib's multiclass forest. The three boosted families are presets of one
-estimator: MLlib's ``GBTClassifier`` is binary, so one model per class is fitted (concurrently,
-from driver threads, over one materialised training frame) and their positive-class
-probabilities are normalised to sum to 1. Parameters named as in the common tree libraries are
-mapped to MLlib; those without an MLlib counterpart are reported as ignored.
+``random_forest``, ``xgboost``, ``lightgbm`` and ``catboost`` are presets of one learner, the committee
+of :mod:`inplay.operators.boosting`. Parameters named as in the common tree libraries are mapped to it;
+those without a counterpart are reported as ignored.
 
-A fitted :class:`ModelBundle` holds the feature encoder, the classifier and the label order, and
-saves to and loads from any Hadoop file system path.
+A fitted :class:`ModelBundle` holds the feature encoder, the trees and the label order, and saves to and
+loads from any Hadoop file system path.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inplay import presets
+from inplay.operators import boosting
+from inplay.operators.boosting import Committee, TreeParams
 from inplay.operators.encoding import FeatureEncoder, FeatureEncoderModel, label_index
-from inplay.session import cut_lineage
 
-BOOSTED = ("xgboost", "lightgbm", "catboost")
-# Memory for node statistics per training pass: more nodes per pass means fewer passes.
-TREE_MEMORY_MB = 1024
-# Rows per partition of a boosted fit's training frame. Boosting runs a few jobs per tree level
-# and iteration, so on small frames task overhead dominates; larger frames keep one task per
-# this many rows.
-BOOSTED_ROWS_PER_PARTITION = 200_000
-# The deepest tree that MLlib grows.
-MOST_DEPTH = 30
-IGNORED_PARAMS = ("min_samples_split", "reg_alpha", "reg_lambda", "l2_leaf_reg", "bootstrap_type",
-                  "grow_policy", "random_state", "verbose", "n_jobs", "objective", "eval_metric")
+IGNORED_PARAMS = ("bootstrap_type", "grow_policy", "random_state", "verbose", "n_jobs", "objective", "eval_metric")
+# A forest's trees are deep, as nothing but their number keeps them from learning rows by heart.
+FOREST_LEAVES = 4096
+# In a leaf of boosted trees whose parameters don't say.
+LEAF_ROWS = 20
 
 
 def canonical_family(name: str | None) -> str | None:
@@ -63,124 +53,54 @@ def _num(value: Any, cast=float):
     return cast(value)
 
 
-def spark_params(family: str, params: dict, n_train: int) -> tuple[dict, list[str]]:
-    """MLlib parameters for a family's parameters (vendor names), and the names ignored."""
-    p = dict(presets.BASELINE_PARAMS[family])
-    p.update({k: v for k, v in (params or {}).items()})
-    ignored = sorted(k for k in p if k in IGNORED_PARAMS)
-    trees = int(_num(p.get("n_estimators"), float))
-    wanted_depth = int(_num(p.get("max_depth"), float))
-    depth = min(MOST_DEPTH, wanted_depth)
-    if depth < wanted_depth:
-        ignored.append(f"max_depth above {MOST_DEPTH}")
-    if family == "random_forest":
-        strategy = str(p.get("max_features", "sqrt"))
-        strategy = {"none": "all", "auto": "sqrt", "1.0": "all"}.get(strategy.lower(), strategy)
-        out = {"numTrees": trees, "maxDepth": depth,
-               "minInstancesPerNode": int(_num(p.get("min_samples_leaf", 1), float)),
-               "featureSubsetStrategy": strategy,
-               "bootstrap": bool(_num(p.get("bootstrap", True), bool) if not isinstance(p.get("bootstrap", True), bool) else p.get("bootstrap", True))}
-        return out, ignored
-    out = {"maxIter": trees, "maxDepth": depth, "stepSize": float(_num(p.get("learning_rate", 0.1)))}
-    if "subsample" in p:
-        out["subsamplingRate"] = float(_num(p["subsample"]))
-    if "colsample_bytree" in p:
-        frac = float(_num(p["colsample_bytree"]))
-        out["featureSubsetStrategy"] = "all" if frac >= 1.0 else repr(frac)
-    if "min_child_weight" in p:
-        out["minInstancesPerNode"] = max(1, int(round(_num(p["min_child_weight"]))))
-    if "gamma" in p and n_train > 0:
-        out["minInfoGain"] = float(_num(p["gamma"])) / n_train
-    if "num_leaves" in p:
-        leaves = max(2, int(_num(p["num_leaves"], float)))
-        out["maxDepth"] = min(out["maxDepth"], int(math.floor(math.log2(leaves))))
-    return out, ignored
+def tree_params(family: str, params: dict, n_slots: int, seed: int) -> tuple[TreeParams, list[str]]:
+    """The learner's settings for a family's parameters (vendor names), and the names ignored."""
+    p = presets.BASELINE_PARAMS[family] | dict(params or {})
 
+    def number(name: str, default: float) -> float:
+        value = _num(p.get(name), float)
+        return default if value is None else value
 
-@dataclass
-class BoostedModel:
-    """One binary boosted model per class; probabilities are normalised over the classes."""
-    models: list[GBTClassificationModel]
-
-    def probabilities(self, encoded: DataFrame, features: str = "features") -> DataFrame:
-        df = encoded
-        for k, m in enumerate(self.models):
-            m = m.copy()
-            m.setFeaturesCol(features).setProbabilityCol(f"__p{k}").setRawPredictionCol(f"__r{k}") \
-                .setPredictionCol(f"__y{k}")
-            df = m.transform(df)
-        pos = [F.get(vector_to_array(F.col(f"__p{k}")), 1) for k in range(len(self.models))]
-        total = pos[0]
-        for c in pos[1:]:
-            total = total + c
-        probs = F.array(*[c / total for c in pos])
-        drop = [f"__{x}{k}" for k in range(len(self.models)) for x in "pry"]
-        return df.withColumn("__probs", probs).drop(*drop)
-
-    def feature_importances(self) -> list[float]:
-        size = self.models[0].numFeatures
-        acc = [0.0] * size
-        for m in self.models:
-            imp = m.featureImportances.toArray()
-            for i, v in enumerate(imp):
-                acc[i] += float(v)
-        total = sum(acc)
-        return [v / total for v in acc] if total > 0 else acc
-
-    @property
-    def num_trees(self) -> int:
-        return self.models[0].getNumTrees
+    common = dict(rounds=int(number("n_estimators", 200)), depth=int(number("max_depth", 8)), seed=seed)
+    ignored = sorted(k for k in p if k in IGNORED_PARAMS)
+    if family == "random_forest":
+        choice = str(p.get("max_features", "sqrt")).lower()
+        columns = {"log2": math.log2(max(n_slots, 2)), "all": n_slots, "none": n_slots, "1.0": n_slots}
+        return TreeParams(
+            **common, forest=True, rate=1.0, l2=0.0, leaves=FOREST_LEAVES,
+            min_rows=int(number("min_samples_leaf", 1)), min_split=int(number("min_samples_split", 2)),
+            node_columns=max(1, int(columns.get(choice, math.sqrt(n_slots)))),
+            bootstrap=str(p.get("bootstrap", True)).lower() != "false",
+            balanced=str(p.get("class_weight", "")).lower() == "balanced"), ignored
+    return TreeParams(
+        **common, rate=number("learning_rate", 0.1), row_share=number("subsample", 1.0),
+        column_share=number("colsample_bytree", 1.0), min_rows=max(1, round(number("min_child_weight", LEAF_ROWS))),
+        min_gain=number("gamma", 0.0), leaves=int(number("num_leaves", 256)), l1=number("reg_alpha", 0.0),
+        l2=number("l2_leaf_reg", number("reg_lambda", 1.0))), ignored
 
 
 @dataclass
-class ForestModel:
-    model: RandomForestClassificationModel
+class TreeModel:
+    """The nodes of a fitted model's trees."""
+    nodes: pd.DataFrame
+    forest: bool
+    num_trees: int
+    num_features: int
 
-    def probabilities(self, encoded: DataFrame, features: str = "features") -> DataFrame:
-        m = self.model.copy()
-        m.setFeaturesCol(features).setProbabilityCol("__p").setRawPredictionCol("__r").setPredictionCol("__y")
-        return m.transform(encoded).withColumn("__probs", vector_to_array(F.col("__p"))) \
-            .drop("__p", "__r", "__y")
+    def probabilities(self, features: str) -> Column:
+        return boosting.chances(self.nodes, self.forest)(features)
 
     def feature_importances(self) -> list[float]:
-        imp = [float(v) for v in self.model.featureImportances.toArray()]
-        total = sum(imp)
-        return [v / total for v in imp] if total > 0 else imp
-
-    @property
-    def num_trees(self) -> int:
-        return self.model.getNumTrees
-
-
-def _fit_boosted(train: DataFrame, num_classes: int, params: dict, seed: int,
-                 n_train: int) -> BoostedModel:
-    parts = max(1, min(train.rdd.getNumPartitions(), math.ceil(n_train / BOOSTED_ROWS_PER_PARTITION)))
-    train = train.coalesce(parts)
-
-    def fit_one(k: int) -> GBTClassificationModel:
-        data = train.select("features", (F.col("label") == F.lit(float(k))).cast("double").alias("label"))
-        est = GBTClassifier(featuresCol="features", labelCol="label", seed=seed, lossType="logistic",
-                            maxMemoryInMB=TREE_MEMORY_MB, **params)
-        return est.fit(data)
-
-    with ThreadPoolExecutor(max_workers=max(1, num_classes)) as pool:
-        models = list(pool.map(fit_one, range(num_classes)))
-    return BoostedModel(models)
-
-
-def _fit_forest(train: DataFrame, params: dict, seed: int, weighted: bool) -> ForestModel:
-    est = RandomForestClassifier(featuresCol="features", labelCol="label", seed=seed,
-                                 maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **params)
-    if weighted:
-        est.setWeightCol("weight")
-    return ForestModel(est.fit(train))
+        """Each slot's share of the gain of all splits."""
+        gains = self.nodes.groupby("feature")["gain"].sum().reindex(range(self.num_features), fill_value=0.0)
+        return list(map(float, gains / (gains.sum() or 1.0)))
 
 
 @dataclass
 class ModelBundle:
     """Encoder, classifier and label order: everything needed to score raw feature rows."""
     encoder: FeatureEncoderModel
-    classifier: Any
+    classifier: TreeModel
     family: str
     labels: list[str]
     params: dict = field(default_factory=dict)
@@ -193,7 +113,7 @@ class ModelBundle:
     def score_encoded(self, encoded: DataFrame, features: str = "features") -> DataFrame:
         """Add ``probabilities``, ``prediction`` (index, ties to the earlier class) and
         ``predicted_class`` to rows that already hold the encoded vector."""
-        scored = self.classifier.probabilities(encoded, features).withColumnRenamed("__probs", "probabilities")
+        scored = encoded.withColumn("probabilities", self.classifier.probabilities(features))
         probs = F.col("probabilities")
         idx = (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
         labels = F.array(*[F.lit(x) for x in self.labels])
@@ -210,15 +130,12 @@ class ModelBundle:
         # The active session is per thread; fall back to the application's session.
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.encoder.write().overwrite().save(f"{path}/encoder")
-        if isinstance(self.classifier, ForestModel):
-            self.classifier.model.write().overwrite().save(f"{path}/forest")
-            parts = 1
-        else:
-            for k, m in enumerate(self.classifier.models):
-                m.write().overwrite().save(f"{path}/boosted_{k}")
-            parts = len(self.classifier.models)
-        meta = {"family": self.family, "labels": self.labels, "params": self.params,
-                "ignored": self.ignored, "parts": parts}
+        nodes = self.classifier.nodes.assign(place=range(len(self.classifier.nodes)),
+                                             value=[list(map(float, v)) for v in self.classifier.nodes["value"]])
+        spark.createDataFrame(list(nodes.itertuples(index=False, name=None)), f"{boosting.TREE_SCHEMA}, place long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+        meta = {"family": self.family, "labels": self.labels, "params": self.params, "ignored": self.ignored,
+                "trees": self.classifier.num_trees, "slots": self.classifier.num_features}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/bundle")
 
@@ -226,52 +143,32 @@ class ModelBundle:
     def load(spark: SparkSession, path: str) -> "ModelBundle":
         meta = json.loads(spark.read.text(f"{path}/bundle").first()["value"])
         encoder = FeatureEncoderModel.load(f"{path}/encoder")
-        if meta["family"] == "random_forest":
-            clf = ForestModel(RandomForestClassificationModel.load(f"{path}/forest"))
-        else:
-            clf = BoostedModel([GBTClassificationModel.load(f"{path}/boosted_{k}") for k in range(meta["parts"])])
+        nodes = spark.read.parquet(f"{path}/trees").toPandas().sort_values("place", ignore_index=True)
+        clf = TreeModel(nodes.drop(columns="place"), meta["family"] == "random_forest", meta["trees"], meta["slots"])
         return ModelBundle(encoder, clf, meta["family"], meta["labels"], meta["params"], meta["ignored"])
 
 
 def prepare_training(train: DataFrame, labels: list[str], label: str = "result",
-                     weighted: bool = False) -> tuple[FeatureEncoderModel, DataFrame]:
-    """Fit the encoder on training rows and materialise (features, label[, weight])."""
-    encoder = FeatureEncoder().fit(train)
+                     held_out: Column | None = None) -> tuple[FeatureEncoderModel, Committee]:
+    """Fit the encoder on training rows and deal them among the learners; serves any number of fits."""
+    encoder = FeatureEncoder().fit(train if held_out is None else train.filter(~held_out))
     encoded = encoder.transform(train).withColumn("label", label_index(F.col(label), labels))
-    cols = ["features", "label"]
-    if weighted:
-        counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-        n, k = sum(counts.values()), len(counts)
-        w = None
-        for c, cnt in counts.items():
-            cond = F.col(label) == F.lit(c)
-            value = F.lit(n / (k * cnt))
-            w = F.when(cond, value) if w is None else w.when(cond, value)
-        encoded = encoded.withColumn("weight", w.otherwise(F.lit(1.0)))
-        cols.append("weight")
-    # Spread the training frame over every core: tree training passes over it once per level.
-    parallelism = encoded.sparkSession.sparkContext.defaultParallelism
-    return encoder, cut_lineage(encoded.select(*cols).repartition(max(parallelism, 1)))
+    return encoder, Committee(encoded, len(labels), encoder.slot_groups(), held_out)
 
 
 def fit_bundle(train: DataFrame, family: str, params: dict | None, labels: list[str],
-               label: str = "result", seed: int = presets.SEED, n_train: int | None = None,
-               prepared: tuple[FeatureEncoderModel, DataFrame] | None = None) -> ModelBundle:
-    """Fit one family on training rows (encoder statistics from those rows only)."""
-    merged = dict(presets.BASELINE_PARAMS[family])
-    merged.update(params or {})
-    weighted = family == "random_forest" and str(merged.get("class_weight", "")).lower() == "balanced"
-    if prepared is None or (weighted and "weight" not in prepared[1].columns):
-        prepared = prepare_training(train, labels, label, weighted)
-    encoder, data = prepared
-    if n_train is None:
-        n_train = data.count()
-    mllib, ignored = spark_params(family, merged, n_train)
-    if family == "random_forest":
-        clf = _fit_forest(data, mllib, seed, weighted)
-    else:
-        clf = _fit_boosted(data, len(labels), mllib, seed, n_train)
-    return ModelBundle(encoder, clf, family, list(labels), {k: str(v) for k, v in merged.items()}, ignored)
+               label: str = "result", seed: int = presets.SEED, patience: float | None = None,
+               prepared: tuple[FeatureEncoderModel, Committee] | None = None) -> ModelBundle:
+    """Fit one family on training rows (encoder statistics from those rows only).
+
+    With ``patience`` the fit may end before all its trees are grown; see :meth:`Committee.fit`."""
+    encoder, committee = prepared or prepare_training(train, labels, label)
+    n_slots = len(encoder.slot_names())
+    settings, ignored = tree_params(family, params, n_slots, seed)
+    nodes, _ = committee.fit(settings, patience)
+    merged = presets.BASELINE_PARAMS[family] | dict(params or {})
+    return ModelBundle(encoder, TreeModel(nodes, settings.forest, settings.rounds, n_slots), family, list(labels),
+                       {k: str(v) for k, v in merged.items()}, ignored)
 
 
 def test_accuracy(bundle: ModelBundle, test: DataFrame, label: str = "result") -> float:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
-import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.errors import AnalysisException
+import numpy as np
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, MapType, StringType,
@@ -23,13 +24,13 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Map
 
 from inplay import presets
 from inplay.functions.text import nan_to_null
-from inplay.operators import cleaning, encoding, explain, metrics, models, sampling, scoring, selection, stats
+from inplay.operators import cleaning, encoding, explain, metrics, models, sampling, scoring, selection, stats, tuning
 from inplay.operators.models import ModelBundle
 from inplay.plans import raw
-from inplay.session import cut_lineage, job_dir, work_dir
+from inplay.session import cut_lineage, folder_tag, job_dir, work_dir
 from inplay.sources import run_log
 from inplay.sources.snapshots import publish, read_csv, write_csv
-from inplay.sources.tables import read_table
+from inplay.sources.tables import read_table, table_version
 
 
 @dataclass
@@ -48,12 +49,21 @@ class Split:
         return sum(v["test_rows"] for v in self.info.values())
 
 
-_SPLITS: dict = {}
-_FITTED: dict = {}
+# A fit may end when a batch of rounds lowers the held-out loss by less.
+PATIENCE = 1e-4
+TRIAL_PATIENCE = 1e-3
+TRIAL_BATCH = 10
 
+_KEPT: dict = {}
 
-def _cache_key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId,) + tuple(parts)
+
+def _kept(spark: SparkSession, folder: str, what: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in this session until the raw table of the folder changes."""
+    key = (spark.sparkContext.applicationId, folder, what)
+    version = table_version(spark, folder, "batted_balls_raw")
+    if _KEPT.get(key, (None,))[0] != version:
+        _KEPT[key] = (version, make())
+    return _KEPT[key][1]
 
 
 def split_rows(rows: DataFrame, label: str = "result", seed: int = presets.SEED) -> Split:
@@ -62,19 +72,16 @@ def split_rows(rows: DataFrame, label: str = "result", seed: int = presets.SEED)
 
 
 def training_split(spark: SparkSession, folder: str) -> Split:
-    key = _cache_key(spark, "split", folder)
-    if key not in _SPLITS:
-        _SPLITS[key] = split_rows(raw.trainable_rows(spark, folder))
-    return _SPLITS[key]
+    return _kept(spark, folder, "split", lambda: split_rows(raw.trainable_rows(spark, folder)))
 
 
 def fitted_family(spark: SparkSession, folder: str, family: str, params: dict | None = None) -> tuple[ModelBundle, Split]:
     """The family fitted on the training split (baseline parameters unless given)."""
     split = training_split(spark, folder)
-    key = _cache_key(spark, "fit", folder, family, json.dumps(params or {}, sort_keys=True))
-    if key not in _FITTED:
-        _FITTED[key] = models.fit_bundle(split.train, family, params, split.labels, n_train=split.n_train)
-    return _FITTED[key], split
+    prepared = _kept(spark, folder, "prepared", lambda: models.prepare_training(split.train, split.labels))
+    bundle = _kept(spark, folder, f"{family} {json.dumps(params or {}, sort_keys=True)}",
+                   lambda: models.fit_bundle(split.train, family, params, split.labels, prepared=prepared))
+    return bundle, split
 
 
 def _evaluate(bundle: ModelBundle, rows: DataFrame, label: str = "result") -> DataFrame:
@@ -246,82 +253,111 @@ def compare_baseline_models(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
-def draw_params(family: str, rng: random.Random) -> dict:
-    """One seeded draw from a family's search ranges (learning rate log-uniform)."""
-    out = {}
-    for name, kind, low, high in presets.SEARCH_SPACES[family]:
-        if kind == "int":
-            out[name] = rng.randint(low, high)
-        elif kind == "real":
-            out[name] = rng.uniform(low, high)
-        elif kind == "log":
-            out[name] = float(10 ** rng.uniform(math.log10(low), math.log10(high)))
-        else:
-            out[name] = rng.choice(list(low))
-    return out
-
-
 TUNE_SCHEMA = StructType([
     StructField("model", StringType()), StructField("accuracy", DoubleType()),
     StructField("params", MapType(StringType(), StringType())),
 ])
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 10,
-                         parallel_trials: int = 4) -> DataFrame:
-    """Seeded random search per family, scored on a validation share of the training rows.
+CONTINUED_SCHEMA = StructType([
+    StructField("model", StringType()), StructField("trial", IntegerType()),
+    StructField("params", MapType(StringType(), StringType())), StructField("accuracy", DoubleType()),
+    StructField("best_accuracy", DoubleType()),
+])
 
-    The best trial per family (ties to the earlier trial) is refitted on all training rows; the
-    overall best model is saved as the latest tuned model. Every trial is logged.
-    """
+Trial = tuple[dict, float | None]
+
+
+def _as_text(params: dict) -> dict[str, str]:
+    return {k: str(v) for k, v in params.items()}
+
+
+def _search(spark: SparkSession, folder: str, known: dict[str, list[Trial]], trials: int) -> dict[str, list[Trial]]:
+    """New trials of each family, in order, each chosen from the ``known`` ones and those before it.
+
+    A trial is scored on a fifth of the training rows, which it doesn't learn from, and ends early once
+    more trees hardly help. The families search at the same time; every trial is logged."""
     split = training_split(spark, folder)
-    inner = split_rows(split.train.drop(sampling.KEY), seed=presets.SEED + 1)
-    prepared = models.prepare_training(inner.train, inner.labels)
-    root = job_dir(spark, "tune_hyperparameters")
-    records, best = [], {}
-    for family in presets.MODEL_FAMILIES:
-        rng = random.Random(presets.SEED)
-        drawn = [draw_params(family, rng) for _ in range(trials)]
-
-        def run(args):
-            i, params = args
+    held_out = F.pmod(F.xxhash64(F.lit(presets.SEED), F.col(sampling.KEY)), F.lit(5)) == 0
+    encoder, committee = models.prepare_training(split.train, split.labels, held_out=held_out)
+
+    def run(family: str) -> list[Trial]:
+        rng = np.random.default_rng([presets.SEED, presets.MODEL_FAMILIES.index(family)])
+        done: list[Trial] = []
+        for _ in range(trials):
+            params = tuning.next_setting(presets.SEARCH_SPACES[family], known.get(family, []) + done, rng)
+            settings, _ = models.tree_params(family, params, len(encoder.slot_names()), presets.SEED)
             try:
-                b = models.fit_bundle(inner.train, family, params, inner.labels, n_train=inner.n_train,
-                                      prepared=prepared if family != "random_forest" else None)
-                return i, params, float(models.test_accuracy(b, inner.test))
-            except Exception as err:
-                return i, dict(params, error=str(err)), None
-
-        with ThreadPoolExecutor(max_workers=parallel_trials) as pool:
-            outcomes = list(pool.map(run, list(enumerate(drawn, start=1))))
-        for i, params, acc in outcomes:
-            records.append(run_log.run_record("trial", family, "ok" if acc is not None else "failed", params,
-                                              trial=i, accuracy=acc, n_train=inner.n_train, n_test=inner.n_test,
-                                              labels=inner.labels))
-        ok = [(acc, i, params) for i, params, acc in outcomes if acc is not None]
-        if ok:
-            acc, i, params = sorted(ok, key=lambda t: (-t[0], t[1]))[0]
-            best[family] = (acc, params)
-    run_log.append_runs(spark, f"{work_dir(spark)}/run_log", records)
-    rows, winner = [], None
-    for family, (acc, params) in best.items():
-        bundle = models.fit_bundle(split.train, family, params, split.labels, n_train=split.n_train)
+                done.append((params, committee.fit(settings, TRIAL_PATIENCE, TRIAL_BATCH)[1]))
+            except PySparkException as error:
+                done.append((dict(params, error=str(error)), None))
+        return done
+
+    with ThreadPoolExecutor(max_workers=len(presets.MODEL_FAMILIES)) as pool:
+        found = dict(zip(presets.MODEL_FAMILIES, pool.map(run, presets.MODEL_FAMILIES)))
+    run_log.append_runs(spark, f"{work_dir(spark)}/run_log", [
+        run_log.run_record("trial", family, "failed" if accuracy is None else "ok", params, trial=i,
+                           accuracy=accuracy, n_train=split.n_train, n_test=split.n_test, labels=split.labels)
+        for family, done in found.items() for i, (params, accuracy) in enumerate(done, start=1)])
+    return found
+
+
+def _refit_best(spark: SparkSession, folder: str, found: dict[str, list[Trial]], root: str) -> dict[str, Trial]:
+    """Refit each family's best trial (ties to the earlier one) on all training rows and save it; the
+    best of all is saved as the folder's tuned model."""
+    split = training_split(spark, folder)
+    best = {family: max(ok, key=lambda t: t[1]) for family, done in found.items()
+            if (ok := [t for t in done if t[1] is not None])}
+    prepared = _kept(spark, folder, "prepared", lambda: models.prepare_training(split.train, split.labels))
+    winner = max(best, key=lambda family: best[family][1], default=None)
+
+    def refit(family: str) -> None:
+        bundle = models.fit_bundle(split.train, family, best[family][0], split.labels, patience=PATIENCE, prepared=prepared)
         bundle.save(f"{root}/models/{family}/latest")
-        rows.append((family, acc, {k: str(v) for k, v in params.items()}))
-        if winner is None or acc > winner[0]:
-            winner = (acc, bundle)
-    if winner is not None:
-        winner[1].save(f"{work_dir(spark)}/models/best/latest")
-    return spark.createDataFrame(rows, TUNE_SCHEMA)
+        if family == winner:
+            bundle.save(f"{_best_model_dir(spark, folder)}/latest")
+
+    with ThreadPoolExecutor(max_workers=len(presets.MODEL_FAMILIES)) as pool:
+        list(pool.map(refit, best))
+    return best
+
+
+def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 10) -> DataFrame:
+    """The best of ``trials`` settings of each family, found by a search that learns from its trials."""
+    found = _search(spark, folder, {}, trials)
+    best = _refit_best(spark, folder, found, job_dir(spark, "tune_hyperparameters"))
+    return spark.createDataFrame([(f, accuracy, _as_text(params)) for f, (params, accuracy) in best.items()], TUNE_SCHEMA)
+
+
+def continue_tuning(spark: SparkSession, folder: str, trials: int = 10) -> DataFrame:
+    """New trials of each family that go on from the logged ones of ``model_runs``, with the best so far.
+
+    Logged accuracies guide the search but never count as results. ``accuracy`` is null if a trial failed."""
+    runs = read_table(spark, folder, "model_runs").filter("stage = 'trial' AND status = 'ok' AND accuracy IS NOT NULL")
+    known: dict[str, list[Trial]] = {}
+    for run in runs.select("model_family", "params", "accuracy").orderBy("started_at", "run_id").collect():
+        known.setdefault(models.canonical_family(run["model_family"]), []).append((run["params"], run["accuracy"]))
+    found = _search(spark, folder, known, trials)
+    _refit_best(spark, folder, found, job_dir(spark, "continue_tuning"))
+    rows = []
+    for family, done in found.items():
+        for i, (params, accuracy) in enumerate(done, start=1):
+            so_far = [a for _, a in done[:i] if a is not None]
+            rows.append((family, i, _as_text(params), accuracy, max(so_far, default=None)))
+    return spark.createDataFrame(rows, CONTINUED_SCHEMA)
 
 
 # ---------------------------------------------------------------- explanation
 
+def _best_model_dir(spark: SparkSession, folder: str) -> str:
+    return f"{work_dir(spark)}/models/best/{folder_tag(folder)}"
+
+
 def _explained_model(spark: SparkSession, folder: str) -> tuple[ModelBundle, Split]:
     """The tuned best model when the store holds one, else the catboost preset (the published
     winner) fitted on the training split."""
     split = training_split(spark, folder)
-    path = f"{work_dir(spark)}/models/best/latest"
+    path = f"{_best_model_dir(spark, folder)}/latest"
     try:
         return ModelBundle.load(spark, path), split
     except AnalysisException as error:
@@ -399,19 +435,19 @@ def final_settings(spark: SparkSession, folder: str) -> tuple[str, dict, list[st
 
 
 def _final_fit(spark: SparkSession, folder: str) -> tuple[ModelBundle, Split, list[str]]:
-    key = _cache_key(spark, "final", folder)
-    if key not in _FITTED:
-        family, params, selected = final_settings(spark, folder)
+    family, params, selected = final_settings(spark, folder)
+
+    def fit() -> tuple[ModelBundle, Split, list[str]]:
         whole = training_split(spark, folder)  # rows that tuning has seen stay out of the test
         split = replace(whole, train=cleaning.select_features(whole.train, selected),
                         test=cleaning.select_features(whole.test, selected))
-        bundle = models.fit_bundle(split.train, family, params, split.labels, n_train=split.n_train)
-        _FITTED[key] = (bundle, split, selected)
-    return _FITTED[key]
+        return models.fit_bundle(split.train, family, params, split.labels, patience=PATIENCE), split, selected
+
+    return _kept(spark, folder, f"final {family} {json.dumps([params, selected], sort_keys=True)}", fit)
 
 
-def final_model_dir(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/models/final"
+def final_model_dir(spark: SparkSession, folder: str) -> str:
+    return f"{work_dir(spark)}/models/final/{folder_tag(folder)}"
 
 
 def train_final_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,7 +458,7 @@ def train_final_model(spark: SparkSession, folder: str) -> DataFrame:
     report = metrics.classification_report(cells).select(
         "class", "precision", "recall", "f1", F.col("support").cast("bigint").alias("support"))
     acc = metrics.accuracy_table(cells).first()["accuracy"]
-    root = final_model_dir(spark)
+    root = final_model_dir(spark, folder)
     bundle.save(f"{root}/{today}")
     bundle.save(f"{root}/latest")
     meta = {"model_name": bundle.family, "accuracy": acc, "date_trained": today,
@@ -440,12 +476,12 @@ def train_final_model(spark: SparkSession, folder: str) -> DataFrame:
 def load_final_model(spark: SparkSession, folder: str) -> ModelBundle:
     """The saved final model, training and saving it first when the store has none."""
     try:
-        return ModelBundle.load(spark, f"{final_model_dir(spark)}/latest")
+        return ModelBundle.load(spark, f"{final_model_dir(spark, folder)}/latest")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         train_final_model(spark, folder)
-        return ModelBundle.load(spark, f"{final_model_dir(spark)}/latest")
+        return ModelBundle.load(spark, f"{final_model_dir(spark, folder)}/latest")
 
 
 STORE_SCHEMA = StructType([

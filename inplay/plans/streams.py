@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from inplay.plans import models
-from inplay.session import job_dir
+from inplay.session import folder_tag, job_dir
 from inplay.streaming import jobs
 
 
 def _stream_dir(spark: SparkSession, name: str, folder: str) -> str:
     """One progress folder per (job, input folder), so a rerun resumes its own stream."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, name)}/{tag}"
+    return f"{job_dir(spark, name)}/{folder_tag(folder)}"
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,18 +138,18 @@ MODEL_FAMILIES = ("random_forest", "xgboost", "lightgbm", "catboost")
 FAMILY_ALIASES = {"light_gbm": "lightgbm"}
 BASELINE_PARAMS = {
     "random_forest": {
-        "n_estimators": 200, "max_depth": 30, "min_samples_leaf": 2, "max_features": "sqrt",
-        "bootstrap": True, "class_weight": "balanced",
+        "n_estimators": 200, "max_depth": 30, "min_samples_leaf": 2, "min_samples_split": 5,
+        "max_features": "sqrt", "bootstrap": True, "class_weight": "balanced",
     },
     "xgboost": {
         "n_estimators": 200, "max_depth": 10, "learning_rate": 0.1, "subsample": 0.8,
-        "colsample_bytree": 0.8, "min_child_weight": 3, "gamma": 0.2,
+        "colsample_bytree": 0.8, "min_child_weight": 3, "gamma": 0.2, "reg_alpha": 0.1, "reg_lambda": 1.0,
     },
     "lightgbm": {
         "n_estimators": 200, "max_depth": 10, "learning_rate": 0.1, "num_leaves": 50,
-        "subsample": 0.8, "colsample_bytree": 0.8,
+        "subsample": 0.8, "colsample_bytree": 0.8, "reg_alpha": 0.1, "reg_lambda": 1.0,
     },
-    "catboost": {"n_estimators": 200, "max_depth": 8, "learning_rate": 0.1},
+    "catboost": {"n_estimators": 200, "max_depth": 8, "learning_rate": 0.1, "l2_leaf_reg": 3.0},
 }
 
 # Search ranges per family: (name, kind, low, high) with kind int, real, log or choice.
@@ -158,6 +158,7 @@ SEARCH_SPACES = {
         ("n_estimators", "int", 50, 500),
         ("max_depth", "int", 5, 30),
         ("min_samples_leaf", "int", 1, 10),
+        ("min_samples_split", "int", 2, 20),
         ("max_features", "choice", ("sqrt", "log2", "all"), None),
     ),
     "xgboost": (
@@ -168,6 +169,8 @@ SEARCH_SPACES = {
         ("colsample_bytree", "real", 0.5, 1.0),
         ("min_child_weight", "int", 1, 10),
         ("gamma", "real", 0.0, 1.0),
+        ("reg_alpha", "real", 0.0, 5.0),
+        ("reg_lambda", "real", 0.0, 5.0),
     ),
     "lightgbm": (
         ("n_estimators", "int", 50, 500),
@@ -176,10 +179,13 @@ SEARCH_SPACES = {
         ("num_leaves", "int", 20, 150),
         ("subsample", "real", 0.5, 1.0),
         ("colsample_bytree", "real", 0.5, 1.0),
+        ("reg_alpha", "real", 0.0, 5.0),
+        ("reg_lambda", "real", 0.0, 5.0),
     ),
     "catboost": (
         ("n_estimators", "int", 50, 500),
         ("max_depth", "int", 3, 10),
         ("learning_rate", "log", 0.01, 0.3),
+        ("l2_leaf_reg", "real", 1.0, 10.0),
     ),
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,6 +69,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
+def folder_tag(folder: str) -> str:
+    """A short name for an input folder, to keep what belongs to it apart from that of others."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
