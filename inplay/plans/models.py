@@ -52,7 +52,7 @@ class Split:
 # A fit may end when a batch of rounds lowers the held-out loss by less.
 PATIENCE = 1e-4
 TRIAL_PATIENCE = 1e-3
-TRIAL_BATCH = 10
+TRIAL_BATCH = 8
 
 _KEPT: dict = {}
 
