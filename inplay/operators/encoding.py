@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from inplay import presets
+from inplay.operators.medians import exact_medians
 
 
 def _col(name: str) -> Column:
@@ -38,8 +39,7 @@ def category_text(df: DataFrame, name: str) -> Column:
 
 def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Exact median (mean of the two middle values) of each feature with any non-null value."""
-    row = df.agg(*[F.median(_col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)]).first()
-    return {f: float(row[f"m{i}"]) for i, f in enumerate(features) if row[f"m{i}"] is not None}
+    return {r["feature"]: r["median"] for r in exact_medians(df, features).collect()} if features else {}
 
 
 def fit_scaling(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[float, float]]:

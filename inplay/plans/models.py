@@ -25,6 +25,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Map
 from inplay import presets
 from inplay.functions.text import nan_to_null
 from inplay.operators import cleaning, encoding, explain, metrics, models, sampling, scoring, selection, stats, tuning
+from inplay.operators.medians import exact_medians
 from inplay.operators.models import ModelBundle
 from inplay.plans import raw
 from inplay.session import cut_lineage, folder_tag, job_dir, work_dir
@@ -128,12 +129,8 @@ def _encoder_on_all(spark: SparkSession, folder: str) -> encoding.FeatureEncoder
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    """Median of each numeric feature over the trainable rows (one aggregate, no collect)."""
-    rows = raw.trainable_rows(spark, folder)
-    feats = presets.NUMERIC_FEATURES
-    wide = rows.agg(*[F.median(F.col(f)).alias(f"m{i}") for i, f in enumerate(feats)])
-    stack = ", ".join(f"'{f}', m{i}" for i, f in enumerate(feats))
-    return wide.selectExpr(f"stack({len(feats)}, {stack}) AS (feature, median)").filter("median IS NOT NULL")
+    """Median of each numeric feature over the trainable rows."""
+    return exact_medians(raw.trainable_rows(spark, folder), presets.NUMERIC_FEATURES)
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
