@@ -38,7 +38,7 @@ def medians_within(df: DataFrame, group_cols: Sequence[str], values: Sequence[Co
         F.when(F.col(f"v{i}") >= F.get(f"b{i}", F.lit(0)), F.col(f"v{i}")).alias("value")) for i in range(len(values))])
     # All values below the bracket share the null, so each task sends one row for them.
     counts = (rows.join(checked_broadcast(bounds), same)
-              .select("group", F.explode(F.filter(near, lambda e: e["counts"])).alias("e"))
+              .select("group", F.explode(near).alias("e")).where("e.counts")
               .groupBy("group", "e.place", "e.value").agg(F.count(F.lit(1)).alias("rows")))
     sizes = brackets.select(group.alias("of"), F.posexplode(F.array(*[F.col(f"n{i}") for i in range(len(values))]))
                             .alias("at", "n"))
@@ -55,7 +55,8 @@ def medians_within(df: DataFrame, group_cols: Sequence[str], values: Sequence[Co
 
 def exact_medians(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """(feature, median) of every feature with a value, over all rows."""
-    values = [F.col(f"`{f}`").cast("double") for f in features]
+    df = cut_lineage(df.select(*[F.col(f"`{f}`").cast("double").alias(f"v{i}") for i, f in enumerate(features)]))
+    values = [F.col(f"v{i}") for i in range(len(features))]
     aggs = [a for i, v in enumerate(values) for a in (bracket(v).alias(f"b{i}"), F.count(v).alias(f"n{i}"))]
     found = medians_within(df, [], values, cut_lineage(df.agg(*aggs)))
     return found.select(F.get(F.array(*map(F.lit, features)), F.col("place")).alias("feature"), "median")

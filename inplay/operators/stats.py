@@ -79,15 +79,18 @@ def describe_by_group(df: DataFrame, group_cols: Sequence[str], features: Sequen
     keyed = df
     for g in group_cols:
         keyed = keyed.filter(_col(g).isNotNull())
+    # Two passes follow; what the values are derived from is read only once.
+    keyed = cut_lineage(keyed.select(*[_col(g) for g in group_cols], *[
+        _feature_value(keyed, name).alias(f"v{i}") for i, name in enumerate(features)]))
+    values = [F.col(f"v{i}") for i in range(len(features))]
     aggs = []
-    for i, name in enumerate(features):
-        v = _feature_value(keyed, name)
+    for i, v in enumerate(values):
         aggs += [
             F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), bracket(v).alias(f"b{i}"),
             F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
         ]
     wide = cut_lineage(keyed.groupBy(*group_cols).agg(*aggs))
-    medians = medians_within(keyed, group_cols, [_feature_value(keyed, f) for f in features], wide)
+    medians = medians_within(keyed, group_cols, values, wide)
     stack = ", ".join(
         f"{i}, {_quote(name)}, n{i}, a{i}, s{i}, lo{i}, hi{i}" for i, name in enumerate(features))
     long = wide.selectExpr(
