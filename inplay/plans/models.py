@@ -29,7 +29,7 @@ from inplay.operators.medians import exact_medians
 from inplay.operators.models import ModelBundle
 from inplay.plans import raw
 from inplay.session import cut_lineage, folder_tag, job_dir, work_dir
-from inplay.sources import run_log
+from inplay.sources import releases, run_log
 from inplay.sources.snapshots import publish, read_csv, write_csv
 from inplay.sources.tables import read_table, table_version
 
@@ -414,13 +414,12 @@ def explain_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- final model, store, scoring
 
-def final_settings(spark: SparkSession, folder: str) -> tuple[str, dict, list[str]]:
+def final_settings(runs: DataFrame) -> tuple[str, dict, list[str]]:
     """Family, parameters and selected features for the final model, from the run log table.
 
     An unknown family falls back to xgboost with its defaults; ``light_gbm`` means lightgbm.
     """
-    runs = read_table(spark, folder, "model_runs")
-    best = selection.best_params(runs, spark).first()
+    best = selection.best_params(runs, runs.sparkSession).first()
     family = models.canonical_family(best["model_family"])
     params = dict(best["params"] or {})
     if family is None:
@@ -431,54 +430,62 @@ def final_settings(spark: SparkSession, folder: str) -> tuple[str, dict, list[st
     return family, params, selected
 
 
-def _final_fit(spark: SparkSession, folder: str) -> tuple[ModelBundle, Split, list[str]]:
-    family, params, selected = final_settings(spark, folder)
-
-    def fit() -> tuple[ModelBundle, Split, list[str]]:
-        whole = training_split(spark, folder)  # rows that tuning has seen stay out of the test
-        split = replace(whole, train=cleaning.select_features(whole.train, selected),
-                        test=cleaning.select_features(whole.test, selected))
-        return models.fit_bundle(split.train, family, params, split.labels, patience=PATIENCE), split, selected
+def fit_final(whole: Split, settings: tuple[str, dict, list[str]]) -> tuple[ModelBundle, Split, list[str]]:
+    """The final model fitted on the selected features of a split, with that narrower split."""
+    family, params, selected = settings
+    split = replace(whole, train=cleaning.select_features(whole.train, selected),
+                    test=cleaning.select_features(whole.test, selected))
+    return models.fit_bundle(split.train, family, params, split.labels, patience=PATIENCE), split, selected
 
-    return _kept(spark, folder, f"final {family} {json.dumps([params, selected], sort_keys=True)}", fit)
 
+def _final_fit(spark: SparkSession, folder: str) -> tuple[ModelBundle, Split, list[str]]:
+    settings = final_settings(read_table(spark, folder, "model_runs"))
+    # Rows that tuning has seen stay out of the test, as both use the same split.
+    return _kept(spark, folder, f"final {json.dumps(settings, sort_keys=True)}",
+                 lambda: fit_final(training_split(spark, folder), settings))
 
-def final_model_dir(spark: SparkSession, folder: str) -> str:
-    return f"{work_dir(spark)}/models/final/{folder_tag(folder)}"
 
+def write_final_model(fitted: tuple[ModelBundle, Split, list[str]], place: str, date: dt.date) -> tuple[DataFrame, float]:
+    """Evaluate a final model and write it as ``model``, ``metadata`` and ``report`` under ``place``; logs the run.
 
-def train_final_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit, evaluate and save the final model; returns the holdout classification report."""
-    bundle, split, selected = _final_fit(spark, folder)
-    today = dt.date.today().isoformat()
+    Returns the classification report of the holdout and the accuracy."""
+    bundle, split, selected = fitted
+    spark = split.test.sparkSession
     cells = _evaluate(bundle, split.test).cache()
     report = metrics.classification_report(cells).select(
         "class", "precision", "recall", "f1", F.col("support").cast("bigint").alias("support"))
-    acc = metrics.accuracy_table(cells).first()["accuracy"]
-    root = final_model_dir(spark, folder)
-    bundle.save(f"{root}/{today}")
-    bundle.save(f"{root}/latest")
-    meta = {"model_name": bundle.family, "accuracy": acc, "date_trained": today,
+    accuracy = float(metrics.accuracy_table(cells).first()["accuracy"])
+    bundle.save(f"{place}/model")
+    meta = {"model_name": bundle.family, "accuracy": accuracy, "date_trained": date.isoformat(),
             "num_features": len(bundle.slot_names), "num_samples": split.n_train,
             "params": bundle.params, "selected_features": selected}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root}/metadata_{today}")
-    write_csv(report.coalesce(1), f"{root}/reports/final_model_report_{today}")
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{place}/metadata")
+    write_csv(report.coalesce(1), f"{place}/report")
     run_log.append_runs(spark, f"{work_dir(spark)}/run_log", [run_log.run_record(
-        "final", bundle.family, "ok", bundle.params, accuracy=float(acc), n_train=split.n_train,
+        "final", bundle.family, "ok", bundle.params, accuracy=accuracy, n_train=split.n_train,
         n_test=split.n_test, n_features=len(bundle.slot_names), labels=split.labels, selected=selected)])
+    return report, accuracy
+
+
+def final_model_dir(spark: SparkSession, folder: str) -> str:
+    return f"{work_dir(spark)}/models/final/{folder_tag(folder)}"
+
+
+def train_final_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, evaluate and release the final model; returns the holdout classification report."""
+    root, today = final_model_dir(spark, folder), dt.date.today()
+    place = releases.new_folder(root, today)
+    report, _ = write_final_model(_final_fit(spark, folder), place, today)
+    releases.announce(spark, root, today, place)
     return report
 
 
 def load_final_model(spark: SparkSession, folder: str) -> ModelBundle:
-    """The saved final model, training and saving it first when the store has none."""
-    try:
-        return ModelBundle.load(spark, f"{final_model_dir(spark, folder)}/latest")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """The current final model, trained and released first when the store has none."""
+    root = final_model_dir(spark, folder)
+    if releases.current(spark, root) is None:
         train_final_model(spark, folder)
-        return ModelBundle.load(spark, f"{final_model_dir(spark, folder)}/latest")
+    return ModelBundle.load(spark, f"{releases.current(spark, root)}/model")
 
 
 STORE_SCHEMA = StructType([

@@ -17,6 +17,7 @@ from inplay.operators import cleaning
 from inplay.operators.selection import utc_date
 from inplay.session import cut_lineage, job_dir
 from inplay.sources import html_tables as ht
+from inplay.sources import releases
 from inplay.sources.snapshots import publish
 from inplay.sources.tables import read_table
 
@@ -129,29 +130,36 @@ REFRESH_SCHEMA = StructType([
 ])
 
 
-def refresh(all_pages: DataFrame, root: str, run_date: dt.date,
-            seasons: Sequence[int] | None = None) -> DataFrame:
-    """Weekly refresh: pages of the chosen seasons to raw, clean and processed layers under the
-    run date, each also copied to ``latest``. Fails without writing when no season gives rows."""
+def write_layers(all_pages: DataFrame, place: str, run_date: dt.date,
+                 seasons: Sequence[int] | None = None) -> tuple[list[int], int, int]:
+    """Write the pages of the chosen seasons as ``raw``, ``clean`` and ``processed`` under ``place``.
+
+    The default seasons are the year of ``run_date`` and the two before. Returns the seasons that gave rows
+    and the row counts of the first and the last layer. Fails without writing when no season gives rows."""
     spark = all_pages.sparkSession
     if seasons is None:
         seasons = [run_date.year - 2, run_date.year - 1, run_date.year]
     raw = season_rows(all_pages, seasons)
-    if "season" not in raw.columns or len(raw.columns) <= 1:
-        raise ValueError(f"no rows for seasons {sorted(seasons)}")
     loaded = sorted(r["season"] for r in raw.select("season").distinct().collect())
     if not loaded:
         raise ValueError(f"no rows for seasons {sorted(seasons)}")
-    name = f"run_date={run_date.isoformat()}"
-    raw_paths = publish(raw, root, "raw", name)
-    landed = spark.read.parquet(raw_paths["dated"])
-    clean_paths = publish(cleaning.clean_table(landed), root, "clean", name)
-    clean = spark.read.parquet(clean_paths["dated"])
-    processed_paths = publish(cleaning.prepare_features(clean), root, "processed", name)
-    rows_scraped = landed.count()
-    rows_processed = spark.read.parquet(processed_paths["dated"]).count()
-    return spark.createDataFrame(
-        [("success", run_date, loaded, rows_scraped, rows_processed)], REFRESH_SCHEMA)
+    raw.write.parquet(f"{place}/raw")
+    landed = spark.read.parquet(f"{place}/raw")
+    cleaning.clean_table(landed).write.parquet(f"{place}/clean")
+    cleaning.prepare_features(spark.read.parquet(f"{place}/clean")).write.parquet(f"{place}/processed")
+    return loaded, landed.count(), spark.read.parquet(f"{place}/processed").count()
+
+
+def refresh(all_pages: DataFrame, root: str, run_date: dt.date,
+            seasons: Sequence[int] | None = None) -> DataFrame:
+    """Weekly refresh: release raw, clean and processed layers for the run date, all three at once.
+
+    A rerun replaces the date's release; a failed one leaves it in force."""
+    spark = all_pages.sparkSession
+    place = releases.new_folder(root, run_date)
+    counts = write_layers(all_pages, place, run_date, seasons)
+    releases.announce(spark, root, run_date, place)
+    return spark.createDataFrame([("success", run_date, *counts)], REFRESH_SCHEMA)
 
 
 def refresh_seasons(spark: SparkSession, folder: str) -> DataFrame:
