@@ -1,14 +1,15 @@
-"""Watching the final model in use, by the plays that are recorded after its predictions."""
+"""Watching the final model in use and the data it is trained on and asked about."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inplay import presets
 from inplay.functions import features as feat
 from inplay.functions.text import has_value
-from inplay.operators import scoring
-from inplay.plans import models
+from inplay.operators import cleaning, drift, scoring
+from inplay.plans import models, raw
 from inplay.sources.tables import read_table
 
 
@@ -46,3 +47,15 @@ def monitor_request_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     predicted = models.score_requests(models.load_final_model(spark, folder), requests)
     return accuracy_by_month(requests, predicted, scoring.rule_scores(requests),
                              observed_classes(read_table(spark, folder, "request_outcomes")))
+
+
+def serving_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature, how far the values of the scoring requests lie from those of the training data."""
+    requests = scoring.with_request_features(read_table(spark, folder, "scoring_requests"))
+    found = drift.distribution_distances(raw.processed_rows(spark, folder), requests, presets.NUMERIC_FEATURES, ["pitch_type"])
+    return found.withColumnsRenamed({"old_missing_share": "training_missing_share", "new_missing_share": "request_missing_share"})
+
+
+def season_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and feature, how measurements moved since the season before."""
+    return drift.season_shifts(cleaning.prepare_features(raw.raw_rows(spark, folder), keep=("season",)))
