@@ -1,9 +1,9 @@
 """Mixing sources to target weights, in fixed-length blocks of words.
 
-The words of each source are packed into blocks. Every output shard draws at random how many blocks
-it takes from each source; the draws are conditioned on the totals, so the whole mix keeps to its
-targets. A source's slots pass through a pseudorandom permutation of its block numbers, which a join
-turns into blocks: no block comes again before all others have come."""
+The words of each source are packed into blocks. How many blocks an output shard takes from each source is a
+multinomial draw, conditioned on the sources' totals, so the whole mix keeps to its targets. A source's slots pass
+through pseudorandom permutations of its block numbers, one for each time round, and a join turns the numbers into
+blocks: no block comes again before all others have come."""
 
 from __future__ import annotations
 
@@ -18,8 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 PIECE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 CELLS = 1024
 RUN = 4096
-# Primes beyond the usual number of blocks; one that doesn't divide it permutes the block numbers.
-STRIDES = (1_000_003, 1_000_033, 1_000_037)
+SWAPS = 32
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1),
@@ -53,8 +52,22 @@ def _same(*names: str) -> Column:
     return both
 
 
+def permuted(slot: Column, blocks: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``blocks`` - 1, chosen by ``key``, takes ``slot``.
+
+    A swap-or-not shuffle: each round pairs every number with another one, and a hash of the pair decides whether the
+    two change places. So each number is found on its own, without sorting or keeping the whole order."""
+    def swap(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(key, turn), blocks) - x, blocks)
+        return F.when(F.xxhash64(key, turn, F.greatest(x, other)) < 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), slot.cast("long"), swap)
+
+
 def draw_blocks(sources: DataFrame, block: int, shard_blocks: int) -> DataFrame:
-    """The mix as slots: ``source``, ``number`` of the block and the output ``shard`` that drew it."""
+    """The mix as slots: ``source``, ``number`` of the block and the output ``shard`` that takes it.
+
+    Each slot of a source falls to any shard alike, so a shard's counts by source are a multinomial draw."""
     blocks = F.ceil(F.col("source_size") / block)
     slots = F.round(F.col("target") * blocks / F.col("source_size")).cast("long")
     drawn = (sources.where("source_size > 0").select("source", blocks.alias("blocks"), slots.alias("slots"))
@@ -65,11 +78,9 @@ def draw_blocks(sources: DataFrame, block: int, shard_blocks: int) -> DataFrame:
     slot = (drawn.repartition(width, "source", "run")
             .withColumn("slot", F.explode(F.expr(
                 f"sequence(run * {RUN}, least(run * {RUN} + {RUN - 1}, slots - 1))"))))
-    stride = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STRIDES], F.lit(1))
-    start = F.pmod(F.xxhash64("source"), F.col("blocks"))
+    time_round = F.xxhash64("source", F.expr("slot div blocks"))
     return slot.select(
-        "source",
-        F.pmod((F.col("slot") % F.col("blocks")) * stride + start, F.col("blocks")).alias("number"),
+        "source", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), time_round).alias("number"),
         F.pmod(F.xxhash64("source", "slot"), F.col("shards")).alias("shard"))
 
 
@@ -77,7 +88,7 @@ def plan_mix(rows: DataFrame, block: int = 128, shard_blocks: int = 8192) -> Dat
     """Mix rows of (doc_id, source, text_key, size in words).
 
     Returns each row with its ``source_size``, ``target`` and ``parts``: its stretches of words from
-    ``start`` (0-based) to ``end`` (exclusive) with the number of ``copies`` that the mix takes."""
+    ``start`` (0-based) to ``end`` (exclusive) with the output ``shards`` that take them, one for each copy."""
     rows = cut_lineage(rows.withColumn("cell", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(CELLS))))
     cells = cut_lineage(rows.groupBy("source", "cell").agg(F.sum("size").alias("words")))
     sources = cut_lineage(source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size"))))
@@ -91,19 +102,19 @@ def plan_mix(rows: DataFrame, block: int = 128, shard_blocks: int = 8192) -> Dat
     pieces = laid.where("size > 0").withColumn(
         "number", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})")))
     taken = draw_blocks(sources, block, shard_blocks).groupBy("source", "number").agg(
-        F.count("*").alias("copies"))
+        F.array_sort(F.collect_list("shard")).alias("shards"))
     parts = (pieces.alias("a").join(taken.alias("b"), _same("source", "number"))
-             .select("a.*", "copies",
+             .select("a.*", "shards",
                      F.greatest(F.col("a.number") * block - F.col("at"), F.lit(0)).alias("start"),
                      F.least((F.col("a.number") + 1) * block - F.col("at"), F.col("size")).alias("end"))
              .groupBy("source", "cell", "turn")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "copies"))).alias("parts")))
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "shards"))).alias("parts")))
     return (laid.alias("a").join(parts.alias("b"), _same("source", "cell", "turn"), "left")
             .select("a.*", "b.parts").alias("a")
             .join(checked_broadcast(sources).alias("b"), _same("source"))
             .select("a.doc_id", "a.source", "a.text_key", "a.size", "b.source_size", "b.target",
                     F.coalesce("a.parts", F.array().cast(
-                        "array<struct<start:bigint,end:bigint,copies:bigint>>")).alias("parts")))
+                        "array<struct<start:bigint,end:bigint,shards:array<bigint>>>")).alias("parts")))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -118,16 +129,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     each with the white space behind it. ``n_chars``, if there, follows the text. Rows that repeat
     verbatim are one document. Documents without words are in no block and go."""
     plan = plan_mix(_measured(docs).distinct()).where("size(parts) > 0")
-    again = F.explode(F.expr("sequence(1, array_max(transform(parts, p -> p.copies)))"))
+    again = F.explode(F.expr("sequence(1, array_max(transform(parts, p -> size(p.shards))))"))
     plan = cut_lineage(plan.withColumn("again", again).select(
         "doc_id", "source", "text_key", "size",
-        F.expr("transform(filter(parts, p -> p.copies >= again), p -> struct(p.start, p.end))").alias("parts")))
-    one = docs.withColumn("text_key", F.xxhash64("text")).alias("a")
+        F.expr("transform(filter(parts, p -> size(p.shards) >= again), p -> struct(p.start, p.end))").alias("parts")))
+    key = "k" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so never one of them
+    one = docs.withColumn(key, F.xxhash64("text")).alias("a")
     words = F.regexp_extract_all("a.text", F.lit(PIECE), F.lit(0))
     cut = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
         F.col("b.parts"), lambda p: F.slice(w, p["start"] + 1, p["end"] - p["start"]))), ""))[0]
     kept = F.aggregate("b.parts", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    mixed = one.join(checked_broadcast(plan).alias("b"), _same("doc_id", "source", "text_key")).select(
+    mixed = one.join(checked_broadcast(plan).alias("b"),
+                    _same("doc_id", "source") & (F.col(f"a.{key}") == F.col("b.text_key"))).select(
         *[F.col(f"a.`{c}`") for c in docs.columns if c != "text"],
         F.when(kept == F.col("b.size"), F.col("a.text")).otherwise(cut).alias("text"))
     if "n_chars" in docs.columns:
@@ -137,8 +150,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix of all ``documents`` takes of each: its size in words, its source's size and
-    target, and the words taken, repeats counted. A null text has no words."""
+    target, the words taken, repeats counted, and the output shards that take them. A null text has no words."""
     taken = F.aggregate("parts", F.lit(0).cast("long"),
-                        lambda n, p: n + (p["end"] - p["start"]) * p["copies"])
+                        lambda n, p: n + (p["end"] - p["start"]) * F.size(p["shards"]))
+    shards = F.array_sort(F.array_distinct(F.flatten("parts.shards")))
     return plan_mix(_measured(read_table(spark, folder, "documents"))).select(
-        "doc_id", "size", "source_size", F.col("target"), taken.alias("taken"))
+        "doc_id", "size", "source_size", F.col("target"), taken.alias("taken"), shards.alias("shards"))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from inplay.llm import contamination, mixture, near_duplicates, quality, shards
@@ -85,7 +86,7 @@ def test_mix_keeps_to_its_targets(make_docs):
     plan = mixture.plan_mix(mixture._measured(docs)).collect()
     taken, target, size = Counter(), {}, Counter()
     for r in plan:
-        n = sum((p.end - p.start) * p.copies for p in r.parts)
+        n = sum((p.end - p.start) * len(p.shards) for p in r.parts)
         assert n <= 2 * r["size"]
         taken[r.source] += n
         size[r.source] += r["size"]
@@ -104,6 +105,45 @@ def test_mix_keeps_to_its_targets(make_docs):
     assert mixture.mix_documents(make_docs([])).count() == 0
 
 
+def test_each_time_round_takes_every_block_once(spark):
+    for blocks in (1, 2, 7, 1000):
+        found = spark.range(2 * blocks).select(mixture.permuted(
+            F.col("id") % blocks, F.lit(blocks), F.floor(F.col("id") / blocks)).alias("n"), "id").orderBy("id").collect()
+        first, second = ([r.n for r in found[i * blocks : (i + 1) * blocks]] for i in (0, 1))
+        assert sorted(first) == sorted(second) == list(range(blocks))
+    assert first != second and len(set(np.diff(first))) > 500
+
+
+def test_shards_draw_their_sources_by_weight(spark):
+    sources = spark.createDataFrame([("a", 1_280_000, 2_560_000.0), ("b", 1_280_000, 1_280_000.0), ("none", 0, 0.0)],
+                                    "source string, source_size long, target double")
+    slots = mixture.draw_blocks(sources, 128, 1000).toPandas()
+    assert slots.groupby("source").size().to_dict() == {"a": 20_000, "b": 10_000}
+    assert set(slots.groupby(["source", "number"]).size()["a"]) == {2} and set(slots.shard) == set(range(30))
+    counts = slots.groupby(["shard", "source"]).size().unstack()
+    # Variances of multinomial draws, within the bounds that 30 shards allow.
+    for source, n in (("a", 20_000), ("b", 10_000)):
+        assert 0.4 < counts[source].var() / (n / 30 * 29 / 30) < 2
+    again = mixture.draw_blocks(sources.repartition(3), 128, 1000).toPandas()
+    assert sorted(again.itertuples(index=False, name=None)) == sorted(slots.itertuples(index=False, name=None))
+
+
+def test_targets_go_by_weight_and_hand_on_what_is_too_much(spark):
+    sizes = spark.createDataFrame([("d", 1000), ("b", 1000), (None, 1000), ("a", 100), ("c", 1000)],
+                                  "source string, source_size long")
+    # 150 % of 4,100 words; a, c and null weigh 5, 1 and 2: a stops at 200, b and c go on, d weighs 5 and stops at 2,000.
+    found = {r.source: r.target for r in mixture.source_targets(sizes).collect()}
+    rest = 1.5 * 4100 - 200 - 2000
+    assert found == pytest.approx({"a": 200, "d": 2000, "b": rest * 2 / 5, "c": rest / 5, None: rest * 2 / 5})
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, f"some words of text {i}", "s", f"key {i}", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_key string, shards int")
+    mixed = mixture.mix_documents(docs).collect()
+    assert mixed and all(r.text_key == f"key {r.doc_id}" and r.shards == r.doc_id for r in mixed)
+
+
 def test_cuts_have_the_smallest_largest_shard():
     rng = np.random.default_rng(17)
     for _ in range(200):
