@@ -89,9 +89,8 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
               .select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1))
                       .cast("double").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    labelled = cut_lineage(with_features(docs.select("doc_id", "text"))
-                           .join(F.broadcast(chosen), F.col("row.doc_id") == F.col("doc_id"))
-                           .select("terms", *SHARES, "good"))
+    labelled = cut_lineage(with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+                           .select("terms", *SHARES, "row.good"))
     n, n_good = labelled.agg(F.count("*"), F.sum("good")).first()
     if not n or n_good in (0, n):
         return None
@@ -136,43 +135,51 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return max(1.0, noise / between - 1) if between > 1e-9 else 1e6
 
 
-def site_posteriors(evidence: DataFrame, levels: tuple[str, ...]) -> tuple[DataFrame, float]:
-    """The posterior rate of good documents for each path-level group, and the global rate.
+def site_tallies(evidence: DataFrame, levels: tuple[str, ...]) -> tuple[DataFrame, float]:
+    """What is known of each path-level group, and the global rate of good documents.
 
-    ``evidence`` has the level columns, host first, and one probability per document."""
+    ``evidence`` has the level columns, host first, and one probability per document. ``tallies`` holds for the
+    host and each level below it the documents ``n``, the ``good`` ones and the strength ``k`` of the prior."""
     groups = cut_lineage(evidence.groupBy(*levels).agg(
         F.count("*").alias("n"), F.sum("evidence").alias("good")))
     total = groups.agg(F.sum("good") / F.sum("n")).first()[0]
     mean = 1.0 if total is None else float(total)
-    posterior = groups.select(*levels).withColumn("rate", F.lit(mean))
+    found = groups.select(*levels, F.array().cast("array<struct<n:bigint,good:double,k:double>>").alias("tallies"))
     for depth in range(1, len(levels) + 1):
         above = levels[:depth]
         level = groups.groupBy(*above).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        k = _strength(level, mean)
+        tally = F.struct("g.n", "g.good", F.lit(_strength(level, mean)).alias("k"))
         same = reduce(lambda a, b: a & b, [F.col(f"p.{c}").eqNullSafe(F.col(f"g.{c}")) for c in above])
-        posterior = posterior.alias("p").join(level.alias("g"), same).select(
-            *[F.col(f"p.{c}") for c in levels],
-            ((F.col("g.good") + k * F.col("p.rate")) / (F.col("g.n") + k)).alias("rate"))
-    return posterior, mean
+        found = found.alias("p").join(level.alias("g"), same).select(
+            *[F.col(f"p.{c}") for c in levels], F.array_append("p.tallies", tally).alias("tallies"))
+    return found, mean
+
+
+def rate_of_others(tallies: Column, evidence: Column, mean: float) -> Column:
+    """The posterior rate of good documents at a site without the one that gave ``evidence``, which would count
+    twice otherwise. Each level shrinks towards the one above it, the host towards the global rate."""
+    return F.aggregate(tallies, F.lit(mean), lambda rate, t: (
+        F.greatest(t["good"] - evidence, F.lit(0.0)) + t["k"] * rate) / (t["n"] - 1 + t["k"]))
 
 
 def classify(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = ("source", "lang"),
              most_labelled: int = 20_000) -> DataFrame:
     """Judge every document by its whole text and its site.
 
-    Returns ``row`` (the document as it came), ``evidence``, ``site_rate``, ``probability`` and
-    ``accepted``. A null text is judged as an empty one, a null host or path forms a group of its
+    Returns ``row`` (the document as it came), ``evidence``, ``site_rate`` (by the site's other documents),
+    ``probability`` and ``accepted``. A null text is judged as an empty one, a null host or path forms a group of its
     own, repeated rows are judged alike, and without labels of both kinds every document is
     accepted. The text is read twice, once for the sites and once for the verdict, and never
     shuffled."""
     model = fit_text_model(docs, labels, most_labelled)
-    sites, mean = site_posteriors(
+    sites, mean = site_tallies(
         with_evidence(docs.select("text", *levels), model).select("row.*", "evidence"), levels)
     sites = cut_lineage(sites)
     same = reduce(lambda a, b: a & b, [F.col(f"row.{c}").eqNullSafe(F.col(f"s.{c}")) for c in levels])
-    logit = _logit(F.col("evidence")) + _logit(F.col("s.rate")) - _logit(F.lit(mean))
+    logit = _logit(F.col("evidence")) + _logit(F.col("site_rate")) - _logit(F.lit(mean))
     return (with_evidence(docs, model).join(checked_broadcast(sites).alias("s"), same, "left")
-            .select("row", "evidence", F.col("s.rate").alias("site_rate"),
+            .select("row", "evidence", rate_of_others(F.col("s.tallies"), F.col("evidence"), mean).alias("site_rate"))
+            .select("row", "evidence", "site_rate",
                     (1 / (1 + F.exp(-logit))).alias("probability"), (logit >= 0).alias("accepted")))
 
 

@@ -192,6 +192,20 @@ def test_classifier_learns_texts_and_shrinks_small_sites(spark, make_docs):
     assert quality.classify(make_docs(rows), labels.limit(0)).where("accepted").count() == len(rows)
 
 
+def test_site_rates_leave_a_document_out_and_shrink_level_by_level(spark):
+    tallies = [(4, 3.0, 2.0), (2, 1.5, 1.0)]  # a host with 3 good ones of 4, and one of its paths
+    found = spark.createDataFrame([(tallies, 1.0), (tallies, 0.5)],
+                                  "tallies array<struct<n:long,good:double,k:double>>, e double")
+    rates = [r[0] for r in found.select(quality.rate_of_others(F.col("tallies"), F.col("e"), 0.5)).collect()]
+    # Host: (3 - e + 2 * 0.5) / (3 + 2); path: (1.5 - e + host) / (1 + 1).
+    assert rates == pytest.approx([(0.5 + 3 / 5) / 2, (1.0 + 3.5 / 5) / 2])
+    rows = [("h", "a", 1.0), ("h", "a", 0.5), ("h", None, 1.0), ("h", None, 0.5), (None, "a", 0.0)]
+    sites, mean = quality.site_tallies(spark.createDataFrame(rows, "host string, path string, evidence double"), ("host", "path"))
+    assert mean == pytest.approx(0.6)
+    assert {(r.host, r.path): [(t.n, t.good) for t in r.tallies] for r in sites.collect()} == {
+        ("h", "a"): [(4, 3.0), (2, 1.5)], ("h", None): [(4, 3.0), (2, 1.5)], (None, "a"): [(1, 0.0), (1, 0.0)]}
+
+
 def test_each_stage_changes_documents_as_it_says(spark, tmp_path):
     pick = random.Random(29)
     item = some_text(pick, 40)
