@@ -69,13 +69,13 @@ def page_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     meta = pages.select("page_id", "season", "page_no", "fetched_at")
     errors = extracted.filter(F.col("error").isNotNull()).select("page_id", "error").join(meta, "page_id")
     lists = ht.header_lists(extracted)
-    if not lists:
-        return None, errors
     conformed = ht.conform_rows(extracted).join(meta, "page_id")
     exprs = []
     for name, headers in ht.ordered_columns(lists):
         values = [F.try_element_at(F.col("row"), F.lit(h)) for h in headers]
         exprs.append((values[0] if len(values) == 1 else F.coalesce(*values)).alias(name))
+    if not lists:  # no usable table, so no rows, but the same columns as ever
+        exprs = [F.lit(None).cast("string").alias("result")]
     wide = conformed.select(*exprs, F.col("season").cast("int").alias("season"), "page_no", "row_no",
                             "page_id", "fetched_at")
     keep = PAGE_KEYS + ("page_id", "fetched_at")
@@ -97,13 +97,8 @@ def prepare_pages_stream(spark: SparkSession, folder: str, out: str, checkpoint:
             .parquet(f"{out}/fetches/batch_id={batch_id}")
         rows, errors = page_rows(batch)
         errors.write.mode("overwrite").parquet(f"{out}/unusable/batch_id={batch_id}")
-        if rows is not None:
-            rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
 
     _run(table_stream(spark, folder, "search_pages"), handle, checkpoint)
     fetches = spark.read.parquet(f"{out}/fetches").drop("batch_id")
-    try:
-        rows = spark.read.parquet(f"{out}/rows").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "season int, page_no int, row_no int")
-    return latest_page_rows(rows, fetches)
+    return latest_page_rows(spark.read.parquet(f"{out}/rows").drop("batch_id"), fetches)

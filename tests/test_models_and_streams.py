@@ -6,6 +6,7 @@ from comparing import duck, rows_of
 from inplay.operators import explain, models, sampling
 from inplay.plans import models as model_jobs
 from inplay.plans import raw_sql, streams
+from inplay.streaming import jobs
 
 
 def test_class_quotas_reproduce_published_split():
@@ -87,6 +88,14 @@ def test_stream_pages_keep_latest_fetch_rows(spark, sf001):
     assert rows_of(out.collect()) == rows_of(again.collect())
 
 
+def test_stream_of_unusable_pages_keeps_all_columns(spark, sf001, tmp_path):
+    stored = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    # Made up for the test: every fetch failed.
+    stored.withColumn("html", F.lit("503 Service Unavailable")).write.parquet(str(tmp_path / "search_pages.parquet"))
+    found = jobs.prepare_pages_stream(spark, str(tmp_path), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert found.count() == 0 and found.dtypes == streams.stream_prepare_pages(spark, sf001).dtypes
+
+
 def test_bundle_saves_from_a_worker_thread(spark, fitted, tmp_path):
     from concurrent.futures import ThreadPoolExecutor
     bundle, _ = fitted
