@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inplay.operators.joins import checked_broadcast
+from inplay.operators.joins import checked_broadcast, shuffled
 from inplay.session import cut_lineage
 from inplay.sources.tables import read_table
 
@@ -103,13 +103,13 @@ def plan_mix(rows: DataFrame, block: int = 128, shard_blocks: int = 8192) -> Dat
         "number", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})")))
     taken = draw_blocks(sources, block, shard_blocks).groupBy("source", "number").agg(
         F.array_sort(F.collect_list("shard")).alias("shards"))
-    parts = (pieces.alias("a").join(taken.alias("b"), _same("source", "number"))
+    parts = (pieces.alias("a").join(shuffled(taken).alias("b"), _same("source", "number"))
              .select("a.*", "shards",
                      F.greatest(F.col("a.number") * block - F.col("at"), F.lit(0)).alias("start"),
                      F.least((F.col("a.number") + 1) * block - F.col("at"), F.col("size")).alias("end"))
              .groupBy("source", "cell", "turn")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "shards"))).alias("parts")))
-    return (laid.alias("a").join(parts.alias("b"), _same("source", "cell", "turn"), "left")
+    return (laid.alias("a").join(shuffled(parts).alias("b"), _same("source", "cell", "turn"), "left")
             .select("a.*", "b.parts").alias("a")
             .join(checked_broadcast(sources).alias("b"), _same("source"))
             .select("a.doc_id", "a.source", "a.text_key", "a.size", "b.source_size", "b.target",

@@ -105,6 +105,14 @@ def test_mix_keeps_to_its_targets(make_docs):
     assert mixture.mix_documents(make_docs([])).count() == 0
 
 
+def test_mix_broadcasts_nothing_that_grows_with_the_documents(make_docs):
+    docs = make_docs([(i, "a few words", "a" if i % 2 else "b") for i in range(50)])
+
+    def broadcast(found):
+        return found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+    assert broadcast(mixture.plan_mix(mixture._measured(docs))) == 3  # where cells begin, for texts and for pieces, and the sources
+
+
 def test_each_time_round_takes_every_block_once(spark):
     for blocks in (1, 2, 7, 1000):
         found = spark.range(2 * blocks).select(mixture.permuted(
