@@ -139,8 +139,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     cut = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
         F.col("b.parts"), lambda p: F.slice(w, p["start"] + 1, p["end"] - p["start"]))), ""))[0]
     kept = F.aggregate("b.parts", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    mixed = one.join(checked_broadcast(plan).alias("b"),
-                    _same("doc_id", "source") & (F.col(f"a.{key}") == F.col("b.text_key"))).select(
+    mixed = one.join(shuffled(plan).alias("b"),
+                     _same("doc_id", "source") & (F.col(f"a.{key}") == F.col("b.text_key"))).select(
         *[F.col(f"a.`{c}`") for c in docs.columns if c != "text"],
         F.when(kept == F.col("b.size"), F.col("a.text")).otherwise(cut).alias("text"))
     if "n_chars" in docs.columns:

@@ -111,6 +111,7 @@ def test_mix_broadcasts_nothing_that_grows_with_the_documents(make_docs):
     def broadcast(found):
         return found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
     assert broadcast(mixture.plan_mix(mixture._measured(docs))) == 3  # where cells begin, for texts and for pieces, and the sources
+    assert broadcast(mixture.mix_documents(docs)) == 0
 
 
 def test_each_time_round_takes_every_block_once(spark):
