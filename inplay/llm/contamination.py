@@ -19,8 +19,9 @@ from inplay.sources.tables import read_table
 PASSAGE = 13
 GRAM = 8
 SPAN = PASSAGE - GRAM + 1
-# Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII. The other characters are named one by one, as Java looks those up
+# in a table but tries ranges in turn, which takes over ten times as long.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 PLACE_BITS = 31
 
 

@@ -78,6 +78,13 @@ def test_benchmark_passages_equal_plain_search(spark, make_docs):
     assert contamination.judge(make_docs(texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_passage_words_hold_letters_digits_and_all_beyond_ascii(spark):
+    text = "-".join(map(chr, [*range(1, 700), 0x2028, 0x4E2D, 0x1F600])) + "".join(map(chr, range(1, 700)))
+    found = spark.createDataFrame([(text,)], "text string").select(contamination._words(F.col("text"))).first()[0]
+    assert found == re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+    assert "-" not in contamination.WORD  # ranges of characters take over ten times as long
+
+
 def test_mix_keeps_to_its_targets(make_docs):
     pick = random.Random(13)
     rows = [(i, some_text(pick, pick.randint(1, 400)), pick.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
