@@ -38,6 +38,17 @@ def test_leaf_budget_keeps_the_greatest_gains():
     assert tree["value"][1:, 0] == pytest.approx([5, -5], abs=0.7)
 
 
+def test_bins_lie_column_by_column_and_trees_do_not_depend_on_it():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2000, 4))
+    layout = Layout.of(x, [0, 1, 2, 3])
+    bins, g = layout.bins(x), np.where(x[:, :2].T > 0, 1.0, -1.0)
+    assert bins.T.flags.c_contiguous  # rows side by side take about twice as long
+    one, other = (boosting.grow_tree(b, g, np.ones_like(g), layout, TreeParams(depth=4, row_share=0.7), np.random.default_rng(4))
+                  for b in (bins, np.ascontiguousarray(bins, np.int64)))
+    assert len(one["child"]) > 3 and all(np.array_equal(one[name], other[name]) for name in one)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up rows whose class follows from one number and one category, but for a tenth."""
