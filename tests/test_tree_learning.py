@@ -1,11 +1,12 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from inplay import presets
 from inplay.operators import boosting, models, tuning
-from inplay.operators.boosting import Committee, Layout, TreeParams
+from inplay.operators.boosting import Committee, Layout, TreeParams, Trees
 
 
 def test_best_split_equals_trying_all():
@@ -49,6 +50,29 @@ def test_bins_lie_column_by_column_and_trees_do_not_depend_on_it():
     assert len(one["child"]) > 3 and all(np.array_equal(one[name], other[name]) for name in one)
 
 
+def test_below_the_root_half_of_the_rows_are_added_up(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 4))
+    layout, seen, add_up = Layout.of(x, [0, 1, 2, 3]), [], boosting._column_sums
+    monkeypatch.setattr(boosting, "_column_sums", lambda bins, *rest: seen.append(len(bins)) or add_up(bins, *rest))
+    g = np.where(x[:, :2].T > 0, 1.0, -1.0) + rng.normal(size=(2, 3000))
+    boosting.grow_tree(layout.bins(x), g, np.ones_like(g), layout, TreeParams(depth=5), rng)
+    assert seen[0] == 3000 and len(seen) == 5 and max(seen[1:]) <= 1500
+
+
+def test_trees_grown_on_ranks_say_the_same_of_the_values():
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=900), np.eye(3)[rng.integers(0, 3, 900)], rng.integers(0, 5, 900)])
+    layout = Layout.of(x, ["a", "c", "c", "c", "b"])
+    ranks, ranked = layout.ranks(x), layout.ranked()
+    assert np.array_equal(ranked.bins(ranks), layout.bins(x))
+    g = (np.where(x[:, 0] > 0.3, 2.0, -1.0) + x[:, 2] * x[:, 4] + rng.normal(size=900))[None]
+    tree = boosting.grow_tree(ranked.bins(ranks), g, np.ones_like(g), ranked, TreeParams(depth=6), rng)
+    nodes = pd.DataFrame({**tree, "value": list(tree["value"]), "member": 0, "tree": 0})
+    assert set(nodes["feature"]) == {0, 1, 2, 3, 4}
+    assert np.array_equal(Trees.of(nodes, 1).scores(ranks), Trees.of(layout.in_values(nodes), 1).scores(x))
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up rows whose class follows from one number and one category, but for a tenth."""
