@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -118,6 +119,22 @@ def test_pairs_of_long_words_are_learned_from_all_training_texts(make_docs):
     assert bits[600] < 0.5 < bits[60]
 
 
+def test_first_weights_follow_from_all_training_texts():
+    """Made-up texts: only the later one shows how much the longest context tells of what comes next."""
+    pick = np.random.default_rng(3)
+    noise, fresh_noise = ("".join(pick.choice(list("etaoin"), 20_000)) for _ in range(2))
+    said, fresh = ("".join(pick.choice(["then ", "that ", "those ", "tint "], 20_000)) for _ in range(2))
+
+    def weights(*texts):
+        symbols, first = language_model._symbols(pa.array(texts))
+        grams, n = np.unique((language_model._contexts(symbols, first) << 5) | symbols, return_counts=True)
+        bits = language_model.bit_counts(grams, n)
+        return language_model.first_weights(grams, n, *bits), language_model.log_odds(*bits)
+    (few, _), (best, table) = weights(noise), weights(noise, said)
+    unread = language_model._symbols(pa.array([fresh_noise, fresh]))
+    assert language_model.mix_symbols(*unread, table, best).sum() < language_model.mix_symbols(*unread, table, few).sum()
+
+
 def test_mixer_gives_probabilities_that_add_up():
     """The chances of all symbols after one context sum to one."""
     table = np.random.default_rng(1).normal(size=sum(language_model.TABLE)).astype(np.float32)
