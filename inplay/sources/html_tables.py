@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLE_ID = "search_results"
 
+# So many rows of tables leave the parser together.
+ROWS_AT_ONCE = 2000
 EXTRACT_SCHEMA = "page_id bigint, row_no int, headers array<string>, cells array<string>, error string"
 
 
@@ -163,24 +165,26 @@ def parse_results_table(html: str | None, table_id: str = TABLE_ID):
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages are taken from a batch one at a time, and their rows handed on before many have gathered."""
+    rows: list[tuple] = []
     for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        pages = batch.column("html").to_pylist()
-        out_id, out_no, out_h, out_c, out_e = [], [], [], [], []
-        for page_id, html in zip(ids, pages):
-            headers, rows, error = parse_results_table(html)
+        for page_id, html in zip(batch.column("page_id"), batch.column("html")):
+            headers, body, error = parse_results_table(html.as_py())
             if error is not None:
-                out_id.append(page_id); out_no.append(None); out_h.append(None)
-                out_c.append(None); out_e.append(error)
-                continue
-            for i, cells in enumerate(rows, start=1):
-                out_id.append(page_id); out_no.append(i); out_h.append(headers)
-                out_c.append(cells); out_e.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_id, pa.int64()), pa.array(out_no, pa.int32()),
-             pa.array(out_h, pa.list_(pa.string())), pa.array(out_c, pa.list_(pa.string())),
-             pa.array(out_e, pa.string())],
-            names=["page_id", "row_no", "headers", "cells", "error"])
+                rows.append((page_id.as_py(), None, None, None, error))
+            else:
+                rows += [(page_id.as_py(), i, headers, cells, None) for i, cells in enumerate(body, start=1)]
+            if len(rows) >= ROWS_AT_ONCE:
+                yield _as_batch(rows)
+                rows = []
+    if rows:
+        yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)],
+                                      names=["page_id", "row_no", "headers", "cells", "error"])
 
 
 def extract_tables(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import html as htmllib
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Row
 
@@ -109,3 +110,13 @@ def test_union_has_one_row_per_kept_row_of_latest_pages(spark, sf01):
     assert wide.count() == expected
     raw = spark.read.parquet(f"{sf01}/batted_balls_raw.parquet")
     assert wide.columns == raw.columns
+
+
+def test_rows_leave_the_parser_before_all_pages_are_read():
+    """Made-up pages of 900 rows each."""
+    page = ('<table id="search_results"><thead><tr><th>A</th></tr></thead><tbody>'
+            + "<tr><td>1</td></tr>" * 900 + "</tbody></table>")
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(10)), "html": [page] * 9 + ["nothing"]})
+    found = list(ht._extract_batches(iter([pages])))
+    assert len(found) > 2 and max(batch.num_rows for batch in found) < 3000
+    assert sum(batch.num_rows for batch in found) == 8101
