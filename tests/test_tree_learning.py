@@ -73,6 +73,15 @@ def test_trees_grown_on_ranks_say_the_same_of_the_values():
     assert np.array_equal(Trees.of(nodes, 1).scores(ranks), Trees.of(layout.in_values(nodes), 1).scores(x))
 
 
+def test_ranks_tell_trees_all_about_a_value():
+    nodes = pd.DataFrame({"member": 0, "tree": [0, 0, 0, 0, 0, 1], "feature": [1, 0, 0, 0, 0, 0], "threshold": [2.5, -1.0, 0, 0, 0, 0],
+                          "child": [1, 3, 2, 3, 4, 0], "gain": 1.0, "value": [[0.0], [0.0], [4.0], [1.0], [2.0], [8.0]]})
+    trees = Trees.of(nodes, 1)
+    x = np.array([[-1.0, 2.5], [-0.5, 2.5], [-3.0, 2.6], [np.nan, np.nan], [9.0, np.inf]])
+    assert trees.scores(x)[:, 0].tolist() == [9.0, 10.0, 12.0, 9.0, 12.0]
+    assert trees.ranks(x).tolist() == [[0, 1, 0, 0, 1], [0, 0, 1, 0, 1]]
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up rows whose class follows from one number and one category, but for a tenth."""
