@@ -105,6 +105,19 @@ def test_every_family_finds_a_planted_rule(planted, family):
     assert importance[0] > importance[1] and sum(importance) == pytest.approx(1)
 
 
+def test_tasks_share_the_trees_of_a_forest(planted, monkeypatch):
+    committee, p = Committee(planted, 3, ["a", "b", "c", "c", "c"], members=2), TreeParams(rounds=14, forest=True, rate=1.0, l2=0.0)
+    context, found = type(planted.sparkSession.sparkContext), []
+    for cores in (2, 8):
+        monkeypatch.setattr(context, "defaultParallelism", cores)
+        worked, nodes, _ = committee.go_on(committee.packed, np.zeros(3), committee.start(p).iloc[:0], p, 0, 7)
+        tasks = worked.where("tree >= 0 AND member >= 0").select(F.spark_partition_id()).distinct().count()
+        assert tasks == max(2, cores)
+        found.append(nodes)
+    assert len(found[0].groupby(["member", "tree"])) == 14
+    pd.testing.assert_frame_equal(*(nodes.reset_index(drop=True) for nodes in found))
+
+
 def test_proposals_follow_earlier_results():
     space = (("depth", "int", 1, 100), ("rate", "log", 0.01, 1.0), ("kind", "choice", ("x", "y"), None))
 
