@@ -1,11 +1,13 @@
 import math
 import random
 import statistics
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from inplay.operators import explain, sampling
 from inplay.operators.boosting import Trees, softmax
@@ -99,3 +101,29 @@ def test_shapley_values_add_up_to_the_prediction(spark, sf001, family):
     want = chances - chances.mean(axis=0)
     order = lambda a: a[np.lexsort(a.round(7).T)]
     assert order(sums) == pytest.approx(order(want), abs=1e-6)
+
+
+def test_permuted_values_change_as_many_predictions_as_all_exchanges(spark, sf001):
+    bundle, split = model_jobs.fitted_family(spark, sf001, "catboost", {"n_estimators": 8, "max_depth": 4})
+    nodes = bundle.classifier.nodes
+    # Without their prior and with more say for the trees, predictions vary from row to row.
+    nodes = nodes.assign(value=[np.zeros(len(v)) if t < 0 else v for v, t in zip(nodes["value"], nodes["tree"])])
+    bundle = replace(bundle, classifier=replace(bundle.classifier, nodes=nodes))
+    rows = spark.createDataFrame(split.test.drop(sampling.KEY).limit(120).collect(), split.test.drop(sampling.KEY).schema)
+    scored = bundle.score_encoded(bundle.encoder.transform(rows)).withColumn("result", F.col("predicted_class"))
+    labelled = scored.select(rows.columns)
+    found = explain.permutation_importance(bundle, labelled, repeats=80)
+    assert "explode" not in found._jdf.queryExecution().toString()  # a row isn't copied for each permutation
+    found = {r.feature: r for r in found.collect()}
+    assert list(sorted(found)) == sorted(bundle.slot_names)
+
+    prior, x = np.asarray(nodes["value"].iloc[0]), np.array([v.toArray() for v, in scored.select("features").collect()])
+    trees = Trees.of(nodes.iloc[1:], len(prior))
+    choice = lambda x: (prior + trees.scores(x)).argmax(axis=1)
+    assert len(set(choice(x))) > 1
+    for slot, name in enumerate(bundle.slot_names):
+        exchanged = np.repeat(x, len(x), axis=0)
+        exchanged[:, slot] = np.tile(x[:, slot], len(x))
+        changes = (choice(exchanged) != np.repeat(choice(x), len(x))).mean()
+        assert found[name].importance == pytest.approx(changes, abs=0.02)
+        assert (found[name].std > 0) == (changes > 0)
