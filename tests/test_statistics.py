@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from inplay.operators import explain, sampling
+from inplay.operators import encoding, explain, sampling
 from inplay.operators.boosting import Trees, softmax
 from inplay.operators.medians import exact_medians
 from inplay.operators.stats import correlation_matrix, describe_by_group
@@ -127,3 +127,15 @@ def test_permuted_values_change_as_many_predictions_as_all_exchanges(spark, sf00
         changes = (choice(exchanged) != np.repeat(choice(x), len(x))).mean()
         assert found[name].importance == pytest.approx(changes, abs=0.02)
         assert (found[name].std > 0) == (changes > 0)
+
+
+def test_encoder_derives_its_rows_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(value: float) -> float:
+        derived.add(1)
+        return value
+    rows = spark.range(90).select(F.udf(counted, "double")(F.col("id").cast("double")).alias("a"), (F.col("id") % 3).alias("c"))
+    state = encoding.FeatureEncoder(numericCols=["a"], categoricalCols=["c"]).fit(rows).fitted()
+    assert state["numeric"][0]["median"] == 44.5 and state["categorical"][0]["categories"] == ["0", "1", "2"]
+    assert derived.value == 90
