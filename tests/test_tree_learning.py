@@ -60,6 +60,20 @@ def test_below_the_root_half_of_the_rows_are_added_up(monkeypatch):
     assert seen[0] == 3000 and len(seen) == 5 and max(seen[1:]) <= 1500
 
 
+def test_one_sum_holds_gradients_and_curvatures():
+    rng = np.random.default_rng(7)
+    g = rng.normal(size=(3, 5000)) * [[1.0], [1e-4], [0.0]]
+    h = rng.uniform(size=(3, 5000)) * [[0.25], [1e-6], [1.0]]
+    packed, *units = boosting.pack(g, h)
+    assert packed.shape == g.shape
+    total, part = ([n, *packed[:, :n].sum(axis=1)] for n in (5000, 2000))
+    rest = np.array([a - b for a, b in zip(total, part)])[:, None, None]
+    found = boosting.unpack(rest, *units)[:, 0, 0]
+    assert found[0] == 3000 and found[3] == 0  # no gradients, so exactly none
+    for exact, sums in ((g, found[1:4]), (h, found[4:])):
+        assert (np.abs(exact[:, 2000:].sum(axis=1) - sums) <= 1e-5 * np.abs(exact).sum(axis=1)).all()
+
+
 def test_trees_grown_on_ranks_say_the_same_of_the_values():
     rng = np.random.default_rng(6)
     x = np.column_stack([rng.normal(size=900), np.eye(3)[rng.integers(0, 3, 900)], rng.integers(0, 5, 900)])
